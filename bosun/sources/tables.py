@@ -80,6 +80,17 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame over it.
+
+    Used where a plan would otherwise recompute one input in many branches;
+    the checkpoint is reliable storage, so losing an executor later costs no
+    recomputation of what came before.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused output folder for one run of ``job``."""
     return f"{shared_dir(spark)}/bosun/{job}-{uuid.uuid4().hex[:12]}"
@@ -119,6 +130,7 @@ def local_path(path: str) -> str:
 
 __all__ = [
     "Booking",
+    "cut_lineage",
     "new_run_dir",
     "path_exists",
     "read_written",
