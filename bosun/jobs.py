@@ -11,9 +11,12 @@ wrote, so the returned rows are exactly the ones stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bosun.plans import analytics, view
-from bosun.sources.tables import Booking
+from bosun.plans import analytics, audit, changes, listings, reports, requests, rules, view
+from bosun.sources import intervals, loading
+from bosun.sources.tables import Booking, new_run_dir, table_path, write_table, write_tables
+from bosun.streaming import trip_checks
 
 
 def _db(spark: SparkSession, tables_dir: str) -> Booking:
@@ -69,3 +72,265 @@ def trip_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view.country_trip_flows(_db(spark, tables_dir))
+
+
+# Listings and reports
+
+
+def list_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.list_sailors(_db(spark, tables_dir))
+
+
+def list_boats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.list_boats(_db(spark, tables_dir))
+
+
+def list_seniors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.list_seniors(_db(spark, tables_dir))
+
+
+def list_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.list_reservations(_db(spark, tables_dir))
+
+
+def list_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.list_locations(_db(spark, tables_dir))
+
+
+def list_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.list_crew(_db(spark, tables_dir))
+
+
+def reservation_responsible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.reservation_responsible(_db(spark, tables_dir))
+
+
+def candidate_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.candidate_sailors(_db(spark, tables_dir))
+
+
+def crew_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.crew_size(_db(spark, tables_dir))
+
+
+def eligible_skippers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.eligible_skippers(_db(spark, tables_dir))
+
+
+def list_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.list_trips(_db(spark, tables_dir))
+
+
+def is_authorised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.is_authorised(_db(spark, tables_dir))
+
+
+def latest_reservation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.latest_reservation(_db(spark, tables_dir))
+
+
+def boat_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.boat_utilisation(_db(spark, tables_dir))
+
+
+def sailor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sailor_summary(_db(spark, tables_dir))
+
+
+def reservation_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.reservation_overview(_db(spark, tables_dir))
+
+
+# Integrity checks
+
+
+def _check(name: str, spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.CHECKS[name](_db(spark, tables_dir))
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_primary_keys", spark, tables_dir)
+
+
+def check_unique_iso_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_unique_iso_codes", spark, tables_dir)
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_not_null", spark, tables_dir)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_foreign_keys", spark, tables_dir)
+
+
+def check_row_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_row_rules", spark, tables_dir)
+
+
+def check_column_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_column_widths", spark, tables_dir)
+
+
+def check_disjoint_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_disjoint_grades", spark, tables_dir)
+
+
+def check_total_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_total_grades", spark, tables_dir)
+
+
+def check_trip_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_trip_overlap", spark, tables_dir)
+
+
+def check_skipper_authorised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_skipper_authorised", spark, tables_dir)
+
+
+def check_responsible_in_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_responsible_in_crew", spark, tables_dir)
+
+
+def check_reservation_has_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_reservation_has_crew", spark, tables_dir)
+
+
+def check_period_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_period_order", spark, tables_dir)
+
+
+def check_distinct_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_distinct_endpoints", spark, tables_dir)
+
+
+def check_boat_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_boat_length", spark, tables_dir)
+
+
+def check_country_has_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_country_has_location", spark, tables_dir)
+
+
+def check_responsible_senior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_responsible_senior", spark, tables_dir)
+
+
+def check_location_spacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_location_spacing", spark, tables_dir)
+
+
+def check_expired_certificate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_expired_certificate", spark, tables_dir)
+
+
+def check_boat_double_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_boat_double_booking", spark, tables_dir)
+
+
+def check_certificate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_certificate_coverage", spark, tables_dir)
+
+
+def check_trip_within_reservation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_trip_within_reservation", spark, tables_dir)
+
+
+def check_certificate_has_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check("check_certificate_has_scope", spark, tables_dir)
+
+
+def audit_integrity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every check's violations written under ``out_dir`` (a fresh folder by default); the summary."""
+    return audit.audit_integrity(_db(spark, tables_dir), out_dir or new_run_dir(spark, "audit_integrity"))
+
+
+# Loading and the interval table
+
+
+def load_booking_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed tables and quarantines written under ``out_dir`` (a fresh folder by default); the summary."""
+    return loading.load_tables(_db(spark, tables_dir), out_dir or new_run_dir(spark, "load_booking_tables"))
+
+
+def build_date_intervals(spark: SparkSession, tables_dir: str, interval_path: str | None = None) -> DataFrame:
+    """Merge reservation periods into the interval table at ``interval_path`` (new by default)."""
+    path = interval_path or table_path(new_run_dir(spark, "build_date_intervals"), "date_interval")
+    return intervals.merge_date_intervals(_db(spark, tables_dir), path)
+
+
+# Change requests
+
+
+def validate_change_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each request's first problem; requests with one are written to a quarantine folder."""
+    checked = requests.validate_change_requests(_db(spark, tables_dir))
+    run = out_dir or new_run_dir(spark, "validate_change_requests")
+    write_table(checked, f"{run}/checked")
+    stored = spark.read.parquet(f"{run}/checked")
+    write_table(stored.filter(F.col("problem").isNotNull()), f"{run}/quarantine")
+    return stored
+
+
+def apply_change(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """Decide a batch of requests, write the decisions and the changed tables, return the outcomes.
+
+    The decisions are written first and the new tables are derived from the
+    written decisions, so outcomes and tables always agree and nothing is
+    computed twice.  Tables go to ``out_dir/tables/<name>.parquet``; the
+    input tables are never overwritten.
+    """
+    run = out_dir or new_run_dir(spark, name)
+    change = changes.CHANGES[name](_db(spark, tables_dir))
+    write_table(change.decided, f"{run}/decided")
+    decided = spark.read.parquet(f"{run}/decided")
+    write_tables(change.tables(decided), f"{run}/tables")
+    return decided.select("request_id", "status", "reason")
+
+
+def create_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_change(spark, tables_dir, "create_sailors")
+
+
+def delete_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_change(spark, tables_dir, "delete_sailors")
+
+
+def create_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_change(spark, tables_dir, "create_reservations")
+
+
+def delete_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_change(spark, tables_dir, "delete_reservations")
+
+
+def authorise_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_change(spark, tables_dir, "authorise_sailors")
+
+
+def deauthorise_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_change(spark, tables_dir, "deauthorise_sailors")
+
+
+def register_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_change(spark, tables_dir, "register_trips")
+
+
+def delete_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_change(spark, tables_dir, "delete_trips")
+
+
+# Streaming
+
+
+def stream_trip_checks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the streaming trip checks over the trips table until caught up; return the findings.
+
+    Re-running with the same ``out_dir`` resumes from its checkpoint.
+    """
+    run = out_dir or new_run_dir(spark, "stream_trip_checks")
+    query = trip_checks.start_trip_checks(
+        spark, table_path(tables_dir, "trips"), f"{run}/findings", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return trip_checks.read_findings(spark, f"{run}/findings")

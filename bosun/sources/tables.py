@@ -109,6 +109,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table of many files) rather than one file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write several tables under ``out_dir``; returns the path of each."""
     paths = {}
@@ -133,6 +141,7 @@ __all__ = [
     "cut_lineage",
     "new_run_dir",
     "path_exists",
+    "is_dir",
     "read_written",
     "scan_table",
     "shared_dir",
