@@ -32,15 +32,19 @@ def sailed_reservations(db: Booking) -> DataFrame:
     return sailed.join(_as_trip_key(db.reservations, RK_RESERVATION), list(RK_TRIP), "left_semi")
 
 
-def _boats(db: Booking) -> DataFrame:
-    """Boats with exact repeated rows once; rows equal in (country, cni) are copies."""
-    return db.boats.dropDuplicates(["country", "cni"])
+def _boats(db: Booking, *cols: str) -> DataFrame:
+    """Distinct boats with the given columns besides the key.
+
+    Rows equal in (country, cni) are copies, so a projected ``distinct`` (a
+    hash aggregate) gives one row per boat.
+    """
+    return db.boats.select("country", "cni", *cols).distinct()
 
 
 def boats_used(db: Booking) -> DataFrame:
     """Names of boats that have at least one reservation with a trip."""
     used = sailed_reservations(db).select(F.col("boat_country").alias("country"), "cni").distinct()
-    return _boats(db).join(used, ["country", "cni"], "left_semi").select("name").distinct()
+    return _boats(db, "name").join(used, ["country", "cni"], "left_semi").select("name").distinct()
 
 
 BOATS_USED_SQL = """
@@ -60,7 +64,7 @@ def boats_unused(db: Booking) -> DataFrame:
     One row per reservation of a boat that has no trip, plus one row per boat
     that was never reserved; the output is the boat's name, so it repeats.
     """
-    boats = _boats(db).select("country", "cni", "name")
+    boats = _boats(db, "name")
     res = db.reservations.select(*RK_RESERVATION)
     sailed = db.trips.select(*[F.col(a).alias(b) for a, b in zip(RK_TRIP, RK_RESERVATION)]).distinct()
     unsailed = res.join(sailed, list(RK_RESERVATION), "left_anti").select("country", "cni")
@@ -83,7 +87,7 @@ WHERE t.cni IS NULL
 def boats_unused_strict(db: Booking) -> DataFrame:
     """Boats none of whose reservations has a trip (never-reserved boats included)."""
     used = sailed_reservations(db).select(F.col("boat_country").alias("country"), "cni").distinct()
-    return _boats(db).join(used, ["country", "cni"], "left_anti").select("country", "cni", "name")
+    return _boats(db, "name").join(used, ["country", "cni"], "left_anti").select("country", "cni", "name")
 
 
 BOATS_UNUSED_STRICT_SQL = """
@@ -116,7 +120,7 @@ def boats_by_responsible(db: Booking, iso: str | None = None, suffix: str = "ri"
     )
     led = db.reservations.select("country", "cni", "responsible").join(responsible, "responsible", "left_semi")
     return (
-        _boats(db)
+        _boats(db, "name")
         .join(flags, "country", "left_semi")
         .join(led.select("country", "cni"), ["country", "cni"], "left_semi")
         .select("name")
@@ -139,7 +143,7 @@ def uncertified_skippers(db: Booking) -> DataFrame:
     trips = db.trips.select(*RK_TRIP, "skipper").join(
         _as_trip_key(db.reservations, RK_RESERVATION), list(RK_TRIP), "left_semi"
     )
-    classes = _boats(db).select(F.col("country").alias("boat_country"), "cni", "boat_class")
+    classes = _boats(db, "boat_class").withColumnRenamed("country", "boat_country")
     sailed = trips.join(classes, ["boat_country", "cni"]).select("skipper", "boat_class").distinct()
     held = db.certificates.select(F.col("sailor").alias("skipper"), "boat_class")
     uncovered = sailed.join(held, ["skipper", "boat_class"], "left_anti").select("skipper").distinct()

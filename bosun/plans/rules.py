@@ -571,9 +571,7 @@ WHERE NOT EXISTS (SELECT 1 FROM certificate_scopes s WHERE s.sailor = c.sailor A
 
 def _trips_with_class(db: Booking) -> DataFrame:
     """Distinct (reservation, takeoff, arrival, skipper) of trips whose boat is known, with its class."""
-    classes = db.boats.dropDuplicates(["country", "cni"]).select(
-        F.col("country").alias("boat_country"), "cni", "boat_class"
-    )
+    classes = db.boats.select(F.col("country").alias("boat_country"), "cni", "boat_class").distinct()
     return db.trips.select(*RK_TRIP, "takeoff", "arrival", "skipper", "from_latitude", "from_longitude",
                            "to_latitude", "to_longitude").join(classes, ["boat_country", "cni"])
 
@@ -620,7 +618,7 @@ def check_certificate_coverage(db: Booking) -> DataFrame:
     anti-joined with the certificates on (sailor, class, country), with the
     date window as the join's residual condition.
     """
-    locs = db.locations.dropDuplicates(["latitude", "longitude"])
+    locs = db.locations.select("latitude", "longitude", "country_name").distinct()
     origin = locs.select(
         F.col("latitude").alias("from_latitude"), F.col("longitude").alias("from_longitude"),
         F.col("country_name").alias("_from_country"),

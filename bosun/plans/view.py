@@ -23,9 +23,9 @@ def trip_info(db: Booking, register: bool = True) -> DataFrame:
     With ``register`` the result is also registered as the temporary view
     ``trip_info``, so it can be read whole or by column from SQL.
     """
-    locs = db.locations.dropDuplicates(["latitude", "longitude"]).select("latitude", "longitude", "name", "country_name")
+    locs = db.locations.select("latitude", "longitude", "name", "country_name").distinct()
     countries = db.countries.select("name", "iso_code")
-    boats = db.boats.dropDuplicates(["country", "cni"]).select("country", "cni")
+    boats = db.boats.select("country", "cni").distinct()
 
     def located(prefix: str) -> DataFrame:
         return locs.join(countries, F.col("country_name") == countries["name"]).select(
