@@ -80,15 +80,18 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame over it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a table in the shared folder and return a DataFrame reading it.
 
-    Used where a plan would otherwise recompute one input in many branches;
-    the checkpoint is reliable storage, so losing an executor later costs no
-    recomputation of what came before.
+    Used where a plan would otherwise recompute one input in many branches.
+    The rows are computed once and stored reliably, so later branches, and
+    tasks retried after an executor is lost, read them instead of
+    recomputing what came before.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/{name}.parquet"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
