@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bosun.plans import analytics, audit, changes, listings, reports, requests, rules, view
 from bosun.sources import intervals, loading
-from bosun.sources.tables import Booking, new_run_dir, table_path, write_table, write_tables
+from bosun.sources.tables import Booking, append_rows, new_run_dir, table_path, write_table, write_tables
 from bosun.streaming import trip_checks
 
 
@@ -272,19 +272,29 @@ def validate_change_requests(spark: SparkSession, tables_dir: str, out_dir: str
     return stored
 
 
-def apply_change(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+def apply_change(
+    spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None, append_in_place: bool = False
+) -> DataFrame:
     """Decide a batch of requests, write the decisions and the changed tables, return the outcomes.
 
-    The decisions are written first and the new tables are derived from the
+    The decisions are written first and the changes are derived from the
     written decisions, so outcomes and tables always agree and nothing is
-    computed twice.  Tables go to ``out_dir/tables/<name>.parquet``; the
-    input tables are never overwritten.
+    computed twice.  By default complete new versions of the changed tables
+    go to ``out_dir/tables/<name>.parquet`` and the input is left as it is.
+    With ``append_in_place`` an insert-only batch instead appends just its
+    accepted rows, as new files, to the tables in ``tables_dir`` (deleting
+    batches still write new versions, since Parquet files cannot drop rows).
     """
     run = out_dir or new_run_dir(spark, name)
     change = changes.CHANGES[name](_db(spark, tables_dir))
     write_table(change.decided, f"{run}/decided")
     decided = spark.read.parquet(f"{run}/decided")
-    write_tables(change.tables(decided), f"{run}/tables")
+    additions = change.additions(decided) if append_in_place else None
+    if additions is not None:
+        for table, rows in additions.items():
+            append_rows(rows, table_path(tables_dir, table), table)
+    else:
+        write_tables(change.tables(decided), f"{run}/tables")
     return decided.select("request_id", "status", "reason")
 
 

@@ -1,6 +1,7 @@
 """Generic relational operators built from DataFrame operations."""
 
 from bosun.operators.relational import (
+    absent_rows,
     argmax_groups,
     broadcast_if_small,
     day_span,
@@ -12,6 +13,7 @@ from bosun.operators.relational import (
 )
 
 __all__ = [
+    "absent_rows",
     "argmax_groups",
     "broadcast_if_small",
     "day_span",

@@ -100,14 +100,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str, name: str = "_
     return df.groupBy(*keys).agg(F.min(order).alias(name))
 
 
+def absent_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``table`` does not hold yet, one per key."""
+    keys = list(keys)
+    return rows.select(*table.columns).dropDuplicates(keys).join(table.select(*keys), keys, "left_anti")
+
+
 def insert_if_absent(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` plus the rows whose key it does not hold yet (first copy only).
 
     Running it twice with the same rows gives the same table.
     """
-    keys = list(keys)
-    fresh = rows.select(*table.columns).dropDuplicates(keys).join(table.select(*keys), keys, "left_anti")
-    return table.unionByName(fresh)
+    return table.unionByName(absent_rows(table, rows, keys))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -104,6 +104,19 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def append_rows(rows: DataFrame, path: str, name: str) -> None:
+    """Append ``rows`` to table ``name`` at ``path``, matching columns by name.
+
+    Only new files are written; the files already there are neither read
+    nor rewritten.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path) and not is_dir(spark, path):
+        raise ValueError(f"{path} is a single file; appending needs a table folder")
+    columns = TABLES[name].columns if name in TABLES else rows.columns
+    rows.select(*columns).write.mode("append").parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -141,6 +154,7 @@ def local_path(path: str) -> str:
 
 __all__ = [
     "Booking",
+    "append_rows",
     "cut_lineage",
     "new_run_dir",
     "path_exists",
