@@ -20,7 +20,7 @@ from bosun.sources.tables import Booking, write_table
 SUMMARY = "summary"
 
 
-def audit_integrity(db: Booking, out_dir: str, parallelism: int = 4) -> DataFrame:
+def audit_integrity(db: Booking, out_dir: str, parallelism: int = 8) -> DataFrame:
     """Write each check's violations to ``out_dir/<rule>`` and the summary to
     ``out_dir/summary``; return the summary (rule, violations)."""
     spark = db.spark

@@ -49,7 +49,7 @@ def split_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def load_tables(db: Booking, out_dir: str, tables: list[str] | None = None, parallelism: int = 4) -> DataFrame:
+def load_tables(db: Booking, out_dir: str, tables: list[str] | None = None, parallelism: int = 8) -> DataFrame:
     """Write typed tables and quarantines under ``out_dir``; return the per-table summary.
 
     ``out_dir/tables/<name>.parquet`` holds the passing rows and
