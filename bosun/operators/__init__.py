@@ -9,6 +9,7 @@ from bosun.operators.relational import (
     first_per_key,
     flag_match,
     insert_if_absent,
+    is_small,
     span_point_join,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "first_per_key",
     "flag_match",
     "insert_if_absent",
+    "is_small",
     "span_point_join",
 ]

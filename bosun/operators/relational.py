@@ -114,23 +114,37 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return table.unionByName(absent_rows(table, rows, keys))
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (one counting job)."""
+    return df.count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it below ``max_rows``.
 
     For inputs whose size depends on the data; beyond the bound the plan is
     left to Spark (shuffle joins, with AQE converting small sides at run time).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def flag_match(df: DataFrame, other: DataFrame, on: Sequence[tuple[str, str]], name: str) -> DataFrame:
+def flag_match(
+    df: DataFrame, other: DataFrame, on: Sequence[tuple[str, str]], name: str, probe_is_small: bool = False
+) -> DataFrame:
     """Add boolean ``name``: whether some row of ``other`` matches on the column pairs.
 
     ``on`` pairs a column of ``df`` with one of ``other``.  The matched side
     is reduced to distinct keys first, so the left join never repeats rows.
+    With ``probe_is_small`` (the caller has counted ``df`` below the
+    broadcast bound) ``other`` is first semi-joined with the broadcast keys
+    of ``df``, so a large ``other`` is scanned but never shuffled.
     """
     keys = [f"_k{i}" for i in range(len(on))]
-    marker = other.select(*[F.col(o).alias(k) for (_, o), k in zip(on, keys)]).distinct().withColumn(name, F.lit(True))
+    marker = other.select(*[F.col(o).alias(k) for (_, o), k in zip(on, keys)])
+    if probe_is_small:
+        probe = df.select(*[F.col(d).alias(k) for (d, _), k in zip(on, keys)]).dropna().distinct()
+        marker = marker.join(F.broadcast(probe), keys, "left_semi")
+    marker = marker.distinct().withColumn(name, F.lit(True))
     cond = [F.col(d) == F.col(k) for (d, _), k in zip(on, keys)]
     joined = df.join(marker, cond, "left").drop(*keys)
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
