@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder holding the booking tables as ``<name>.parquet``.
 Each job reads what it needs with the declared schemas, builds the query and
-returns a lazy DataFrame.  Jobs whose contract includes writing tables write
+returns a lazy DataFrame.  Jobs whose work includes writing tables write
 them into a fresh folder under the session's shared folder
 (``spark.checkpoint.dir``) and return a DataFrame read back from what they
 wrote, so the returned rows are exactly the ones stored.
@@ -240,6 +240,10 @@ def check_certificate_has_scope(spark: SparkSession, tables_dir: str) -> DataFra
     return _check("check_certificate_has_scope", spark, tables_dir)
 
 
+def scope_length_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.scope_length_mismatches(_db(spark, tables_dir))
+
+
 def audit_integrity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every check's violations written under ``out_dir`` (a fresh folder by default); the summary."""
     return audit.audit_integrity(_db(spark, tables_dir), out_dir or new_run_dir(spark, "audit_integrity"))

@@ -729,3 +729,31 @@ CHECK_SQL: dict[str, str] = {
     "check_trip_within_reservation": CHECK_TRIP_WITHIN_RESERVATION_SQL,
     "check_certificate_has_scope": CHECK_CERTIFICATE_HAS_SCOPE_SQL,
 }
+
+
+def scope_length_mismatches(db: Booking) -> DataFrame:
+    """Certificate scopes whose max_length differs from the maximum of the certificate's class.
+
+    A scope row says up to which boat length a certificate is valid in one
+    country; it is expected to repeat the class maximum.  Scopes of unknown
+    certificates or classes are left out (check_foreign_keys reports them).
+    One row per distinct scope row.
+    """
+    certs = db.certificates.select("sailor", "issue_date", "boat_class").distinct()
+    classes = db.boat_classes.select(F.col("name").alias("boat_class"), F.col("max_length").alias("class_max_length"))
+    return (
+        db.certificate_scopes.distinct()
+        .join(certs, ["sailor", "issue_date"])
+        .join(classes, "boat_class")
+        .filter(F.col("max_length") != F.col("class_max_length"))
+        .select("sailor", "issue_date", "country_name", "boat_class", "max_length", "class_max_length")
+    )
+
+
+SCOPE_LENGTH_MISMATCHES_SQL = """
+SELECT DISTINCT s.sailor, s.issue_date, s.country_name, c.boat_class, s.max_length, b.max_length AS class_max_length
+FROM certificate_scopes s
+JOIN certificates c ON c.sailor = s.sailor AND c.issue_date = s.issue_date
+JOIN boat_classes b ON b.name = c.boat_class
+WHERE s.max_length <> b.max_length
+"""

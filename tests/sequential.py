@@ -1,7 +1,7 @@
 """A plain-Python, one-request-at-a-time model of the booking forms.
 
 It applies the change requests in request_id order against in-memory sets,
-the way a single web form would, and is the brute-force reference that the
+the way a single web form would, and is the brute-force model that the
 set-wise Spark operations are compared with on small tables.
 """
 
