@@ -337,6 +337,11 @@ def delete_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streaming
 
 
+# Upper bound on new trip files per micro-batch, so a large backlog is
+# processed in bounded batches rather than one.
+STREAM_FILES_PER_BATCH = 1000
+
+
 def stream_trip_checks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the streaming trip checks over the trips table until caught up; return the findings.
 
@@ -344,7 +349,8 @@ def stream_trip_checks(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     run = out_dir or new_run_dir(spark, "stream_trip_checks")
     query = trip_checks.start_trip_checks(
-        spark, table_path(tables_dir, "trips"), f"{run}/findings", f"{run}/checkpoint"
+        spark, table_path(tables_dir, "trips"), f"{run}/findings", f"{run}/checkpoint",
+        files_per_batch=STREAM_FILES_PER_BATCH,
     )
     query.awaitTermination()
     return trip_checks.read_findings(spark, f"{run}/findings")
