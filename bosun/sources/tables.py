@@ -143,15 +143,6 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     return paths
 
 
-def read_written(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(p) for name, p in paths.items()}
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few callers that need the OS path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "Booking",
     "append_rows",
@@ -159,11 +150,9 @@ __all__ = [
     "new_run_dir",
     "path_exists",
     "is_dir",
-    "read_written",
     "scan_table",
     "shared_dir",
     "table_path",
     "write_table",
     "write_tables",
-    "local_path",
 ]
