@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from bosun.plans import analytics, audit, changes, listings, reports, requests, rules, view
 from bosun.sources import intervals, loading
-from bosun.sources.tables import Booking, append_rows, new_run_dir, path_exists, table_path, write_table, write_tables
+from bosun.sources.tables import (
+    Booking,
+    append_rows,
+    intermediate_tables,
+    new_run_dir,
+    path_exists,
+    table_path,
+    write_table,
+    write_tables,
+)
 from bosun.streaming import trip_checks
 
 
@@ -290,21 +299,22 @@ def apply_change(
     batches still write new versions, since Parquet files cannot drop rows).
     """
     run = out_dir or new_run_dir(spark, name)
-    change = changes.CHANGES[name](_db(spark, tables_dir))
-    write_table(change.decided, f"{run}/decided")
-    decided = spark.read.parquet(f"{run}/decided")
-    additions = change.additions(decided) if append_in_place else None
-    if additions is not None:
-        complete = change.tables(decided)
-        for table, rows in additions.items():
-            path = table_path(tables_dir, table)
-            if path_exists(spark, path):
-                append_rows(rows, path, table)
-            else:
-                # a table the store does not hold yet starts as its complete new version
-                write_table(complete[table], path)
-    else:
-        write_tables(change.tables(decided), f"{run}/tables")
+    with intermediate_tables(spark):
+        change = changes.CHANGES[name](_db(spark, tables_dir))
+        write_table(change.decided, f"{run}/decided")
+        decided = spark.read.parquet(f"{run}/decided")
+        additions = change.additions(decided) if append_in_place else None
+        if additions is not None:
+            complete = change.tables(decided)
+            for table, rows in additions.items():
+                path = table_path(tables_dir, table)
+                if path_exists(spark, path):
+                    append_rows(rows, path, table)
+                else:
+                    # a table the store does not hold yet starts as its complete new version
+                    write_table(complete[table], path)
+        else:
+            write_tables(change.tables(decided), f"{run}/tables")
     return decided.select("request_id", "status", "reason")
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +82,10 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+# Stage folders written by cut_lineage inside an ``intermediate_tables`` block.
+_STAGES: ContextVar[list[str] | None] = ContextVar("bosun_stages", default=None)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a table in the shared folder and return a DataFrame reading it.
 
@@ -89,11 +95,36 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     recomputing what came before.
     """
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, name)}/{name}.parquet"
+    folder = new_run_dir(spark, name)
+    path = f"{folder}/{name}.parquet"
     df.write.parquet(path)
+    stages = _STAGES.get()
+    if stages is not None:
+        stages.append(folder)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession):
+    """Remove the stage folders that ``cut_lineage`` writes inside the block, when it ends.
+
+    Only folders this block created are removed.  Use it around work whose
+    results are written elsewhere before the block ends; DataFrames that
+    still read a stage must not outlive it.
+    """
+    stages: list[str] = []
+    token = _STAGES.set(stages)
+    try:
+        yield
+    finally:
+        _STAGES.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in stages:
+            hpath = jvm.org.apache.hadoop.fs.Path(folder)
+            hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused output folder for one run of ``job``."""
     return f"{shared_dir(spark)}/bosun/{job}-{uuid.uuid4().hex[:12]}"
@@ -147,6 +178,7 @@ __all__ = [
     "Booking",
     "append_rows",
     "cut_lineage",
+    "intermediate_tables",
     "new_run_dir",
     "path_exists",
     "is_dir",
