@@ -299,15 +299,16 @@ def apply_change(
     batches still write new versions, since Parquet files cannot drop rows).
     """
     run = out_dir or new_run_dir(spark, name)
+    db = _db(spark, tables_dir)
     with intermediate_tables(spark):
-        change = changes.CHANGES[name](_db(spark, tables_dir))
+        change = changes.CHANGES[name](db)
         write_table(change.decided, f"{run}/decided")
         decided = spark.read.parquet(f"{run}/decided")
         additions = change.additions(decided) if append_in_place else None
         if additions is not None:
             complete = change.tables(decided)
             for table, rows in additions.items():
-                path = table_path(tables_dir, table)
+                path = db.path_of(table)
                 if path_exists(spark, path):
                     append_rows(rows, path, table)
                 else:
@@ -365,7 +366,7 @@ def stream_trip_checks(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     run = out_dir or new_run_dir(spark, "stream_trip_checks")
     query = trip_checks.start_trip_checks(
-        spark, table_path(tables_dir, "trips"), f"{run}/findings", f"{run}/checkpoint",
+        spark, _db(spark, tables_dir).path_of("trips"), f"{run}/findings", f"{run}/checkpoint",
         files_per_batch=STREAM_FILES_PER_BATCH,
     )
     query.awaitTermination()

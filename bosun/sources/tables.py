@@ -45,9 +45,17 @@ class Booking:
         if name not in self._tables:
             if self.tables_dir is None:
                 raise KeyError(name)
-            self._tables[name] = scan_table(self.spark, table_path(self.tables_dir, name), name)
+            self._tables[name] = scan_table(self.spark, self.path_of(name), name)
         return self._tables[name]
 
+    def path_of(self, name: str) -> str:
+        """``<tables_dir>/<name>.parquet``, or ``<tables_dir>/<name>`` when only that exists."""
+        path = table_path(self.tables_dir, name)
+        plain = f"{self.tables_dir.rstrip('/')}/{name}"
+        if not path_exists(self.spark, path) and path_exists(self.spark, plain):
+            return plain
+        return path
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES and name != "date_interval":
             raise AttributeError(name)
