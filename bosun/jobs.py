@@ -1,6 +1,6 @@
 """Job entry points: one function per query, taking (spark, tables_dir).
 
-``tables_dir`` is a folder holding the booking tables as ``<name>.parquet``.
+``tables_dir`` is a folder holding the booking tables as ``<name>.parquet`` (or plain ``<name>`` folders).
 Each job reads what it needs with the declared schemas, builds the query and
 returns a lazy DataFrame.  Jobs whose work includes writing tables write
 them into a fresh folder under the session's shared folder
