@@ -327,9 +327,11 @@ def check_boat_double_booking(db: Booking) -> DataFrame:
     a = res.select(*boat, F.col("start_date").alias("start_a"), F.col("end_date").alias("end_a"))
     b = res.select(*boat, F.col("start_date").alias("start_b"), F.col("end_date").alias("end_b"))
     later = span_point_join(a, b, boat, F.date_add("start_a", 1), F.col("end_a"), "start_b")
-    same_day = a.join(b, (a.country == b.country) & (a.cni == b.cni) & (F.col("start_a") == F.col("start_b"))).filter(
-        F.col("end_a") < F.col("end_b")
-    ).select(a.country, a.cni, "start_a", "end_a", "start_b", "end_b")
+    same_day = (
+        a.join(b.withColumnRenamed("start_b", "start_a"), [*boat, "start_a"])
+        .filter(F.col("end_a") < F.col("end_b"))
+        .withColumn("start_b", F.col("start_a"))
+    )
     cols = [*boat, "start_a", "end_a", "start_b", "end_b"]
     return later.select(*cols).unionByName(same_day.select(*cols))
 
