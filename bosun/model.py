@@ -135,6 +135,11 @@ TABLES: dict[str, Table] = {
             ("takeoff",) + RK_TRIP,
             {"insurance": 50, "skipper": 50, "boat_country": 70, "cni": 17},
         ),
+        Table(
+            "date_interval",
+            _schema(("start_date", DATE), ("end_date", DATE)),
+            ("start_date", "end_date"),
+        ),
         Table(
             "change_requests",
             _schema(
@@ -165,7 +170,8 @@ TABLES: dict[str, Table] = {
 }
 
 # The eleven tables that hold the booking data proper (the request log is
-# input to the change operations, not part of the data model).
+# input to the change operations, and the interval table is maintained from
+# the reservations; neither is checked as booking data).
 BOOKING_TABLES = [
     "countries",
     "boat_classes",

@@ -57,10 +57,16 @@ class Booking:
         return path
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES and name != "date_interval":
+        if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         return self[name]
 
+    def has(self, name: str) -> bool:
+        """Whether table ``name`` is given or stored in the tables folder."""
+        if name in self._tables:
+            return True
+        return self.tables_dir is not None and path_exists(self.spark, self.path_of(name))
+
     def replace(self, **tables: DataFrame) -> "Booking":
         merged = dict(self._tables)
         merged.update(tables)
