@@ -4,7 +4,7 @@ Every column of the booking tables is required, and string columns have
 declared widths.  A row that breaks either rule goes to a quarantine folder
 of its table, tagged with the first rule it broke; the other rows are
 written as the typed table, with the input's column names and types.
-Repeated rows and broken references are kept: the integrity checks judge
+Repeated rows and broken references are kept: the integrity checks report
 them.
 """
 
