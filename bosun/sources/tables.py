@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -178,13 +179,11 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write several tables under ``out_dir``; returns the path of each."""
-    paths = {}
-    for name, df in tables.items():
-        path = table_path(out_dir, name)
-        write_table(df, path)
-        paths[name] = path
+def write_tables(tables: dict[str, DataFrame], out_dir: str, parallelism: int = 4) -> dict[str, str]:
+    """Write several tables under ``out_dir`` as concurrent Spark jobs; returns the path of each."""
+    paths = {name: table_path(out_dir, name) for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        list(pool.map(lambda name: write_table(tables[name], paths[name]), tables))
     return paths
 
 
