@@ -47,7 +47,12 @@ def test_plan_has_no_python_and_no_all_pairs(spark, small_dir, name):
 @pytest.mark.parametrize("name", sorted(changes.CHANGES))
 def test_changes_have_no_python(spark, small_dir, name):
     plan = _plan(changes.CHANGES[name](Booking(spark, small_dir)).decided)
-    assert not any(node in plan for node in PYTHON_NODES)
+    python = [node for node in PYTHON_NODES if node in plan]
+    if name == "register_trips":
+        # the one sequential rule: chains of conflicting trip requests stream through one Arrow-batched helper
+        assert python == ["MapInPandas"] and plan.count("MapInPandas") == 1
+    else:
+        assert not python
     assert "CartesianProduct" not in plan
 
 
