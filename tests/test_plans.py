@@ -25,6 +25,7 @@ PLANNED = {
         reports.boat_utilisation, reports.sailor_summary, reports.reservation_overview,
     )},
     **rules.CHECKS,
+    "scope_length_mismatches": rules.scope_length_mismatches,
 }
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
