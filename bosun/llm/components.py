@@ -19,16 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges that repeat, run both ways or join a node to itself are allowed.
     """
     edges = edges.toDF("a", "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, state = cut_lineage(edges.distinct(), "edges"), None
+    edges = cut_lineage(edges.distinct(), "edges")
     while True:
-        now = edges.agg(F.count("a"), F.sum(F.hash("a", "b"))).first()
-        if now == state:
-            break
-        state = now
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         larger = both.filter("b >= a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         edges = cut_lineage(smaller.distinct(), "edges")
+        # done when every node has one edge, to a node whose own edge is to itself
+        rows, nodes, heads, roots = edges.agg(
+            F.count("a"), F.countDistinct("a"), F.countDistinct("b"), F.count_if(F.col("a") == F.col("b"))
+        ).first()
+        if rows == nodes and heads == roots:
+            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

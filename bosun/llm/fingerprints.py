@@ -24,27 +24,32 @@ SHINGLE_WORDS = 5
 PERMUTATIONS = 128
 BAND_ROWS = 4
 MIN_SIMILARITY = 0.8
-_CHUNK = 1024
+_CHUNK = 512
 
 
-def minima(shingles: np.ndarray, permutations: int = PERMUTATIONS) -> np.ndarray:
-    """The least value of each universal hash ``a * x + b`` (modulo 2**64) over the shingles.
+def minima(shingles: np.ndarray, permutations: int, bits: int) -> np.ndarray:
+    """For each universal hash ``a * x + b`` (modulo 2**32), ``bits`` bits of its least value over the shingles.
 
-    A text without words has no shingle; it holds the largest value everywhere.
+    A text without words has no shingle; it counts as holding the largest value.
     """
-    a, b = constants(permutations, 3) | np.uint64(1), constants(permutations, 4)
-    least = np.full(permutations, np.iinfo(np.uint64).max, dtype=np.uint64)
+    a, b = (constants(permutations, stream).astype(np.uint32)[:, None] for stream in (3, 4))
+    a |= np.uint32(1)
+    shingles = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(permutations, np.iinfo(np.uint32).max, dtype=np.uint32)
+    hashed = np.empty((permutations, min(_CHUNK, len(shingles))), dtype=np.uint32)
     for start in range(0, len(shingles), _CHUNK):
-        hashed = shingles[start : start + _CHUNK, None] * a
-        hashed += b
-        np.minimum(least, hashed.min(axis=0), out=least)
-    return least
+        part = shingles[start : start + _CHUNK]
+        out = hashed[:, : len(part)]
+        np.multiply(part, a, out=out)
+        np.add(out, b, out=out)
+        np.minimum(least, out.min(axis=1), out=least)
+    return (least * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
 
 
 def fingerprint(text: bytes | None) -> str:
     """The fingerprint of a text in hexadecimal; equal texts have equal ones, a missing text counts as empty."""
-    least = minima(hash_shingles(hash_words(text or b"").codes, SHINGLE_WORDS))
-    return (least >> np.uint64(32)).astype(np.uint8).tobytes().hex()
+    least = minima(hash_shingles(hash_words(text or b"").codes, SHINGLE_WORDS), PERMUTATIONS, bits=8)
+    return least.astype(np.uint8).tobytes().hex()
 
 
 def likeness(one: Column, other: Column) -> Column:

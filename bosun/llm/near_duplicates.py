@@ -29,7 +29,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.999
 TREES = 20
-LABEL_LENGTH = 7
+LABEL_LENGTH = 6
 BLOCK_SHINGLES = 200_000
 
 VERIFIED = "doc_id long, links long, root long"
@@ -48,7 +48,7 @@ def _sign(rows):
         shingles = hash_shingles(hash_words(text).codes, SHINGLE_WORDS)
         labels = []
         if len(shingles):
-            least = (minima(shingles, TREES * LABEL_LENGTH) >> np.uint64(32)).astype(np.uint16)
+            least = minima(shingles, TREES * LABEL_LENGTH, bits=16).astype(np.uint16)
             labels = [x.tobytes() for x in least.reshape(TREES, LABEL_LENGTH)]
         yield doc, digest, len(shingles), labels
 
