@@ -37,7 +37,7 @@ def value_text(c: Column, data_type: T.DataType) -> Column:
     """A key part as text: dates YYYY-MM-DD, timestamps YYYY-MM-DD HH:MM:SS,
     decimals with all their scale digits, NULL as the empty string."""
     if isinstance(data_type, T.TimestampNTZType | T.TimestampType):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        text = F.substring(c.cast("string"), 1, 19)  # date_format would shift a zoneless value
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))

@@ -10,6 +10,8 @@ wrote, so the returned rows are exactly the ones stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,11 @@ from bosun.plans import analytics, audit, changes, listings, reports, requests,
 from bosun.sources import intervals, loading
 from bosun.sources.tables import (
     Booking,
-    append_rows,
+    commit_change,
     intermediate_tables,
     new_run_dir,
-    path_exists,
     table_path,
     write_table,
-    write_tables,
 )
 from bosun.streaming import trip_checks
 
@@ -253,6 +253,26 @@ def scope_length_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.scope_length_mismatches(_db(spark, tables_dir))
 
 
+def check_certificate_issue_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.check_certificate_issue_order(_db(spark, tables_dir))
+
+
+def boat_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.boat_occupancy(_db(spark, tables_dir))
+
+
+def boat_free_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.boat_free_periods(_db(spark, tables_dir))
+
+
+def reservation_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.reservation_readiness(_db(spark, tables_dir))
+
+
+def late_change_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.late_change_requests(_db(spark, tables_dir))
+
+
 def audit_integrity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every check's violations written under ``out_dir`` (a fresh folder by default); the summary."""
     return audit.audit_integrity(_db(spark, tables_dir), out_dir or new_run_dir(spark, "audit_integrity"))
@@ -286,36 +306,23 @@ def validate_change_requests(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def apply_change(
-    spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None, append_in_place: bool = False
+    spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None, changes_before: Sequence[str] = ()
 ) -> DataFrame:
-    """Decide a batch of requests, write the decisions and the changed tables, return the outcomes.
+    """Decide a batch of requests, write and commit what it changes, return the outcomes.
 
     The decisions are written first and the changes are derived from the
     written decisions, so outcomes and tables always agree and nothing is
-    computed twice.  By default complete new versions of the changed tables
-    go to ``out_dir/tables/<name>.parquet`` and the input is left as it is.
-    With ``append_in_place`` an insert-only batch instead appends just its
-    accepted rows, as new files, to the tables in ``tables_dir`` (deleting
-    batches still write new versions, since Parquet files cannot drop rows).
+    computed twice.  The stored tables stay as they are: the batch becomes a
+    folder of added rows and removed keys, which ``Booking`` applies when
+    ``changes`` names it.  ``changes_before`` are the batches this one builds on.
     """
     run = out_dir or new_run_dir(spark, name)
-    db = _db(spark, tables_dir)
+    db = Booking(spark, tables_dir, changes_before)
     with intermediate_tables(spark):
         change = changes.CHANGES[name](db)
         write_table(change.decided, f"{run}/decided")
         decided = spark.read.parquet(f"{run}/decided")
-        additions = change.additions(decided) if append_in_place else None
-        if additions is not None:
-            complete = change.tables(decided)
-            for table, rows in additions.items():
-                path = db.path_of(table)
-                if path_exists(spark, path):
-                    append_rows(rows, path, table)
-                else:
-                    # a table the store does not hold yet starts as its complete new version
-                    write_table(complete[table], path)
-        else:
-            write_tables(change.tables(decided), f"{run}/tables")
+        commit_change(change.removed(decided), change.added(decided), run)
     return decided.select("request_id", "status", "reason")
 
 

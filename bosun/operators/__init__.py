@@ -3,25 +3,19 @@
 from bosun.operators.relational import (
     absent_rows,
     argmax_groups,
-    broadcast_if_small,
-    day_span,
     divide,
     first_per_key,
     flag_match,
     insert_if_absent,
-    is_small,
     span_point_join,
 )
 
 __all__ = [
     "absent_rows",
     "argmax_groups",
-    "broadcast_if_small",
-    "day_span",
     "divide",
     "first_per_key",
     "flag_match",
     "insert_if_absent",
-    "is_small",
     "span_point_join",
 ]

@@ -3,7 +3,7 @@
 Each is a composition of DataFrame operations, so Catalyst plans it with the
 rest of the query.  None collects data to the driver, and none pairs all
 rows of a group with each other: interval overlaps are found with an
-equi-join on (key, day), which emits only pairs that really overlap.
+equi-join on key and date range.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows for an explicit broadcast of data whose size depends
-# on the input (see ``broadcast_if_small``).
-BROADCAST_MAX_ROWS = 1_000_000
+# Lengths of the date ranges in which spans and points meet: a month, a few
+# years, and everything.
+RANGE_DAYS = (32, 1024, 1 << 23)
 
 
 def argmax_groups(df: DataFrame, measure: str) -> DataFrame:
@@ -47,8 +47,8 @@ def divide(
     total = need.agg(F.count(F.lit(1)).alias("_total"))
     covered = (
         pairs.select(subject, *items)
-        .distinct()
         .join(need, items, "left_semi")
+        .distinct()
         .groupBy(subject)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -62,11 +62,6 @@ def divide(
     )
 
 
-def day_span(lo: Column, hi: Column) -> Column:
-    """The dates from ``lo`` to ``hi`` inclusive, empty when ``lo > hi``."""
-    return F.when(lo <= hi, F.sequence(lo, hi))
-
-
 def span_point_join(
     spans: DataFrame,
     points: DataFrame,
@@ -74,20 +69,34 @@ def span_point_join(
     lo: Column,
     hi: Column,
     point: str,
-    how: str = "inner",
 ) -> DataFrame:
     """Join each point to the spans of equal ``keys`` that contain its date.
 
     A span covers the days ``lo`` to ``hi`` inclusive; a point matches when
-    its ``point`` date is one of them.  The spans are exploded into days and
-    equi-joined on (keys, day), so the work is proportional to the total
-    length of the spans plus the matches: a hot key is spread over its days,
-    and no pair that fails the condition is ever formed.  Apart from
-    ``keys`` the two sides must not share column names.
+    its ``point`` date is one of them.  Dates are divided into ranges of three
+    lengths (RANGE_DAYS).  A span takes part in the shortest that is not
+    shorter than itself, so it lies in at most two of them however long it
+    is, and a point in one of each length.  They are equi-joined on keys and
+    range and the dates compared exactly.  Apart from ``keys`` the two sides
+    must not share column names.
     """
     keys = list(keys)
-    days = spans.withColumn("_day", F.explode(day_span(lo, hi)))
-    return days.join(points.withColumnRenamed(point, "_day"), keys + ["_day"], how).withColumnRenamed("_day", point)
+    days = F.unix_date(hi) - F.unix_date(lo)
+    length = F.when(days < RANGE_DAYS[0], RANGE_DAYS[0]).when(days < RANGE_DAYS[1], RANGE_DAYS[1]).otherwise(RANGE_DAYS[2])
+    ranged = (
+        spans.withColumns({"_lo": F.unix_date(lo), "_hi": F.unix_date(hi), "_length": length})
+        .filter("_lo <= _hi")
+        .withColumn("_range", F.explode(F.expr("sequence(floor(_lo / _length), floor(_hi / _length))")))
+    )
+    placed = points.withColumn("_length", F.explode(F.array(*map(F.lit, RANGE_DAYS)))).withColumn(
+        "_range", F.floor(F.unix_date(point) / F.col("_length"))
+    )
+    day = F.unix_date(point)
+    return (
+        ranged.join(placed, [*keys, "_length", "_range"])
+        .filter((F.col("_lo") <= day) & (day <= F.col("_hi")))
+        .drop("_lo", "_hi", "_length", "_range")
+    )
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str, name: str = "_first") -> DataFrame:
@@ -114,37 +123,21 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return table.unionByName(absent_rows(table, rows, keys))
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (one counting job)."""
-    return df.count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
-
-    For inputs whose size depends on the data; beyond the bound the plan is
-    left to Spark (shuffle joins, with AQE converting small sides at run time).
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def flag_match(
-    df: DataFrame, other: DataFrame, on: Sequence[tuple[str, str]], name: str, probe_is_small: bool = False
-) -> DataFrame:
+def flag_match(df: DataFrame, other: DataFrame, on: Sequence[tuple[str, str]], name: str) -> DataFrame:
     """Add boolean ``name``: whether some row of ``other`` matches on the column pairs.
 
-    ``on`` pairs a column of ``df`` with one of ``other``.  The matched side
-    is reduced to distinct keys first, so the left join never repeats rows.
-    With ``probe_is_small`` (the caller has counted ``df`` below the
-    broadcast bound) ``other`` is first semi-joined with the broadcast keys
-    of ``df``, so a large ``other`` is scanned but never shuffled.
+    ``on`` pairs a column of ``df`` with one of ``other``.  ``other`` is first
+    reduced to the keys that ``df`` asks for, which Spark does without a
+    shuffle when ``df`` is small, and to one row per key, so the left join
+    never repeats rows.  Missing strings in ``df`` match nothing; for the join
+    each gets a value of its own, so that they do not all meet in one task.
     """
     keys = [f"_k{i}" for i in range(len(on))]
     marker = other.select(*[F.col(o).alias(k) for (_, o), k in zip(on, keys)])
-    if probe_is_small:
-        probe = df.select(*[F.col(d).alias(k) for (d, _), k in zip(on, keys)]).dropna().distinct()
-        marker = marker.join(F.broadcast(probe), keys, "left_semi")
-    marker = marker.distinct().withColumn(name, F.lit(True))
-    cond = [F.col(d) == F.col(k) for (d, _), k in zip(on, keys)]
+    asked = df.select(*[F.col(d).alias(k) for (d, _), k in zip(on, keys)]).dropna().distinct()
+    marker = marker.join(asked, keys, "left_semi").distinct().withColumn(name, F.lit(True))
+    nothing = F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string"))
+    texts = {c for c, kind in df.dtypes if kind == "string"}
+    cond = [(F.coalesce(F.col(d), nothing) if d in texts else F.col(d)) == F.col(k) for (d, _), k in zip(on, keys)]
     joined = df.join(marker, cond, "left").drop(*keys)
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(False)))

@@ -8,7 +8,9 @@ multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bosun.functions import days_between
@@ -131,3 +133,120 @@ LEFT JOIN a ON a.start_date = r.start_date AND a.end_date = r.end_date AND a.boa
 LEFT JOIN t ON t.reservation_start_date = r.start_date AND t.reservation_end_date = r.end_date
            AND t.boat_country = r.country AND t.cni = r.cni
 """
+
+
+def _days_by_month(periods: DataFrame, name: str) -> DataFrame:
+    """Days of each boat and month that lie in at least one of ``periods`` (country, cni, first, last)."""
+    months = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))
+    pieces = (
+        periods.filter("first <= last")
+        .distinct()
+        .withColumn("month", F.explode(months))
+        .withColumns({"first": F.greatest("first", "month"), "last": F.least("last", F.last_day("month"))})
+    )
+    # going by first day, a piece adds the days after those already covered
+    earlier = Window.partitionBy("country", "cni", "month").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest(F.date_sub("first", 1), F.max("last").over(earlier))
+    return (
+        pieces.withColumn("days", F.greatest(F.lit(0), F.datediff("last", covered)))
+        .groupBy("country", "cni", "month")
+        .agg(F.sum("days").alias(name))
+    )
+
+
+def boat_occupancy(db: Booking) -> DataFrame:
+    """Reserved and sailed days per boat and month; a day in several reservations or trips counts once."""
+    reserved = db.reservations.select("country", "cni", F.col("start_date").alias("first"), F.col("end_date").alias("last"))
+    sailed = db.trips.select(
+        F.col("boat_country").alias("country"), "cni", F.col("takeoff").alias("first"), F.col("arrival").alias("last")
+    )
+    key = ["country", "cni", "month"]
+    both = _days_by_month(reserved, "reserved_days").join(_days_by_month(sailed, "sailed_days"), key, "full")
+    return both.select(*key, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("reserved_days", "sailed_days")])
+
+
+BOAT_OCCUPANCY_SQL = """
+WITH days AS (
+  SELECT country, cni, 'r' AS kind, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS day FROM reservations
+  UNION
+  SELECT boat_country, cni, 's', unnest(generate_series(takeoff, arrival, INTERVAL 1 DAY)) FROM trips)
+SELECT country, cni, CAST(date_trunc('month', day) AS DATE) AS month,
+       count(*) FILTER (WHERE kind = 'r') AS reserved_days, count(*) FILTER (WHERE kind = 's') AS sailed_days
+FROM days GROUP BY ALL
+"""
+
+
+def boat_free_periods(
+    db: Booking, first_day: dt.date = dt.date(2026, 1, 1), last_day: dt.date = dt.date(2026, 12, 31)
+) -> DataFrame:
+    """The unbroken runs of days from ``first_day`` to ``last_day`` on which a boat has no reservation.
+
+    The days before and after the season are taken as reserved, so every free
+    period lies between two reservations.
+    """
+    boats = db.boats.select("country", "cni").distinct()
+    edges = F.array(*[F.lit(d) for d in (first_day - dt.timedelta(1), last_day + dt.timedelta(1))])
+    outside = boats.withColumn("start_date", F.explode(edges)).withColumn("end_date", F.col("start_date"))
+    reserved = (
+        db.reservations.filter(F.col("start_date") <= F.col("end_date"))
+        .filter((F.col("start_date") <= F.lit(last_day)) & (F.col("end_date") >= F.lit(first_day)))
+        .select("country", "cni", "start_date", "end_date")
+        .join(boats, ["country", "cni"], "left_semi")
+    )
+    earlier = Window.partitionBy("country", "cni").orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        # an early start is cut, so that the day before the season stays the first row
+        reserved.withColumn("start_date", F.greatest("start_date", F.lit(first_day)))
+        .unionByName(outside)
+        .withColumn("free_from", F.date_add(F.max("end_date").over(earlier), 1))
+        .withColumn("free_to", F.date_sub("start_date", 1))
+        .filter("free_from <= free_to")
+        .select(
+            "country", "cni", "free_from", "free_to", (F.datediff("free_to", "free_from") + 1).cast("bigint").alias("days")
+        )
+    )
+
+
+BOAT_FREE_PERIODS_SQL = """
+WITH season AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+free AS (
+  SELECT country, cni, day FROM (SELECT DISTINCT country, cni FROM boats) CROSS JOIN season
+  EXCEPT
+  SELECT country, cni, CAST(unnest(generate_series(
+    greatest(start_date, DATE '2026-01-01'), least(end_date, DATE '2026-12-31'), INTERVAL 1 DAY)) AS DATE)
+  FROM reservations WHERE start_date <= end_date),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY country, cni ORDER BY day) AS INTEGER) AS run FROM free)
+SELECT country, cni, min(day) AS free_from, max(day) AS free_to, count(*) AS days FROM runs GROUP BY country, cni, run
+"""
+
+
+def reservation_readiness(db: Booking) -> DataFrame:
+    """Per reservation, its crew and how many of them hold one certificate for the boat that lasts the whole period."""
+    rk = list(RK_RESERVATION)
+    crew = db.authorisations.select("start_date", "end_date", F.col("boat_country").alias("country"), "cni", "sailor").distinct()
+    classes = db.boats.select("country", "cni", "boat_class").distinct()
+    qualified = (
+        crew.join(classes, ["country", "cni"])
+        .join(db.certificates.select("sailor", "boat_class", "issue_date", "expiry_date"), ["sailor", "boat_class"])
+        .filter((F.to_date("issue_date") <= F.col("start_date")) & (F.to_date("expiry_date") >= F.col("end_date")))
+        .select(*rk, "sailor")
+        .distinct()
+        .groupBy(*rk)
+        .agg(F.count("sailor").alias("qualified"))
+    )
+    sizes = crew.groupBy(*rk).agg(F.count("sailor").alias("crew"))
+    found = db.reservations.select(*rk).distinct().join(sizes, rk, "left").join(qualified, rk, "left")
+    return found.select(*rk, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("crew", "qualified")])
+
+
+RESERVATION_READINESS_SQL = """
+SELECT r.start_date, r.end_date, r.country, r.cni, count(DISTINCT a.sailor) AS crew,
+       count(DISTINCT a.sailor) FILTER (WHERE EXISTS (
+         SELECT 1 FROM certificates c JOIN boats b ON b.boat_class = c.boat_class
+         WHERE c.sailor = a.sailor AND b.country = r.country AND b.cni = r.cni
+           AND CAST(c.issue_date AS DATE) <= r.start_date AND CAST(c.expiry_date AS DATE) >= r.end_date)) AS qualified
+FROM (SELECT DISTINCT start_date, end_date, country, cni FROM reservations) r
+LEFT JOIN authorisations a
+  ON a.start_date = r.start_date AND a.end_date = r.end_date AND a.boat_country = r.country AND a.cni = r.cni
+GROUP BY ALL
+"""

@@ -588,6 +588,8 @@ def check_expired_certificate(db: Booking) -> DataFrame:
         db.certificates.filter(F.col("expiry_date").isNotNull())
         .groupBy(F.col("sailor").alias("skipper"), "boat_class")
         .agg(F.max("expiry_date").alias("latest_expiry"))
+        # dealt anew, so that the join can split a skipper with very many trips over several tasks
+        .hint("rebalance")
     )
     trips = _trips_with_class(db).select(*RK_TRIP, "takeoff", "arrival", "skipper", "boat_class").distinct()
     return (
@@ -680,6 +682,29 @@ WHERE NOT EXISTS (
 
 
 # Every check, by name, with its default parameters.
+def check_certificate_issue_order(db: Booking) -> DataFrame:
+    """Pairs of certificates of one sailor and class of which the second is issued while the first is valid.
+
+    Certificates that do not expire after their issue have no validity and
+    are left out.  Renewals at the moment of expiry do not overlap.
+    """
+    held = db.certificates.filter("expiry_date > issue_date").select("sailor", "boat_class", "issue_date", "expiry_date")
+    a, b = (held.distinct().withColumnsRenamed({"issue_date": f"issue_{x}", "expiry_date": f"expiry_{x}"}) for x in "ab")
+    b = b.withColumn("_issued", F.to_date("issue_b"))
+    pairs = span_point_join(a, b, ["sailor", "boat_class"], F.to_date("issue_a"), F.to_date("expiry_a"), "_issued")
+    return pairs.filter("issue_a < issue_b AND issue_b < expiry_a").select(
+        "sailor", "boat_class", "issue_a", "expiry_a", "issue_b", "expiry_b"
+    )
+
+
+CHECK_CERTIFICATE_ISSUE_ORDER_SQL = """
+WITH c AS (SELECT DISTINCT sailor, boat_class, issue_date, expiry_date FROM certificates WHERE expiry_date > issue_date)
+SELECT sailor, boat_class, a.issue_date AS issue_a, a.expiry_date AS expiry_a, b.issue_date AS issue_b, b.expiry_date AS expiry_b
+FROM c a JOIN c b USING (sailor, boat_class)
+WHERE a.issue_date < b.issue_date AND b.issue_date < a.expiry_date
+"""
+
+
 CHECKS: dict[str, Callable[[Booking], DataFrame]] = {
     "check_primary_keys": check_primary_keys,
     "check_unique_iso_codes": check_unique_iso_codes,
@@ -704,6 +729,7 @@ CHECKS: dict[str, Callable[[Booking], DataFrame]] = {
     "check_certificate_coverage": check_certificate_coverage,
     "check_trip_within_reservation": check_trip_within_reservation,
     "check_certificate_has_scope": check_certificate_has_scope,
+    "check_certificate_issue_order": check_certificate_issue_order,
 }
 
 CHECK_SQL: dict[str, str] = {
@@ -730,6 +756,7 @@ CHECK_SQL: dict[str, str] = {
     "check_certificate_coverage": CHECK_CERTIFICATE_COVERAGE_SQL,
     "check_trip_within_reservation": CHECK_TRIP_WITHIN_RESERVATION_SQL,
     "check_certificate_has_scope": CHECK_CERTIFICATE_HAS_SCOPE_SQL,
+    "check_certificate_issue_order": CHECK_CERTIFICATE_ISSUE_ORDER_SQL,
 }
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +45,9 @@ def load_tables(db: Booking, out_dir: str, tables: list[str] | None = None, para
     """Write typed tables and quarantines under ``out_dir``; return the per-table summary.
 
     ``out_dir/tables/<name>.parquet`` holds the passing rows and
-    ``out_dir/quarantine/<name>.parquet`` the failing ones.  Each input is
-    read once; the tables are written concurrently (independent Spark jobs
-    sharing the cluster).  The
+    ``out_dir/quarantine/<name>.parquet`` the failing ones.  Each output reads
+    its input anew, which needs no copy of the table in between; the tables
+    are written concurrently (independent Spark jobs sharing the cluster).  The
     summary counts what was written, from the Parquet footers: rows_read is
     written plus quarantined, as the two filters are exact complements.
     """
@@ -56,15 +55,9 @@ def load_tables(db: Booking, out_dir: str, tables: list[str] | None = None, para
     names = list(tables or BOOKING_TABLES)
 
     def load(name: str) -> None:
-        # Both outputs come from one read of the input: the flagged rows are
-        # kept on executor disks between the two writes (a lost block is
-        # recomputed from the input) and released afterwards.
-        flagged = db[name].withColumn(BROKEN_RULE, broken_rule(name)).persist(StorageLevel.DISK_ONLY)
-        try:
-            write_table(flagged.filter(F.col(BROKEN_RULE).isNull()).drop(BROKEN_RULE), table_path(f"{out_dir}/tables", name))
-            write_table(flagged.filter(F.col(BROKEN_RULE).isNotNull()), table_path(f"{out_dir}/quarantine", name))
-        finally:
-            flagged.unpersist()
+        flagged = db[name].withColumn(BROKEN_RULE, broken_rule(name))
+        write_table(flagged.filter(F.col(BROKEN_RULE).isNull()).drop(BROKEN_RULE), table_path(f"{out_dir}/tables", name))
+        write_table(flagged.filter(F.col(BROKEN_RULE).isNotNull()), table_path(f"{out_dir}/quarantine", name))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(load, names))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -33,22 +34,43 @@ class Booking:
     """The booking tables of one folder, read on first use.
 
     Attribute access (``db.trips``) or indexing (``db["trips"]``) returns a
-    DataFrame.  Tables can be replaced, which is how the change operations
-    hand new versions of tables to later steps without writing them first.
+    DataFrame.  Tables can be replaced by given DataFrames.  ``changes`` names
+    the folders of change batches to apply on top, in order; a batch that was
+    not committed is ignored.  Without a stored ``date_interval`` table, it
+    holds the periods of the stored reservations.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str | None = None, **tables: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str | None = None,
+        changes: Sequence[str] = (),
+        **tables: DataFrame,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.changes = [c for c in changes if is_committed(spark, c)]
         self._tables: dict[str, DataFrame] = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self.tables_dir is None:
-                raise KeyError(name)
-            self._tables[name] = scan_table(self.spark, self.path_of(name), name)
+            table = self._stored(name)
+            for change in self.changes:
+                parts = {kind: f"{change}/{kind}/{name}" for kind in (REMOVED, ADDED)}
+                parts = {k: self.spark.read.parquet(p) for k, p in parts.items() if path_exists(self.spark, p)}
+                table = apply_delta(table, parts.get(REMOVED), parts.get(ADDED))
+            self._tables[name] = table
         return self._tables[name]
 
+    def _stored(self, name: str) -> DataFrame:
+        if name == "date_interval" and not self.has(name):
+            reservations = self._tables.get("reservations")
+            reservations = self._stored("reservations") if reservations is None else reservations
+            return reservations.select("start_date", "end_date").distinct()
+        if self.tables_dir is None:
+            raise KeyError(name)
+        return scan_table(self.spark, self.path_of(name), name)
+
     def path_of(self, name: str) -> str:
         """``<tables_dir>/<name>.parquet``, or ``<tables_dir>/<name>`` when only that exists."""
         path = table_path(self.tables_dir, name)
@@ -71,7 +93,35 @@ class Booking:
     def replace(self, **tables: DataFrame) -> "Booking":
         merged = dict(self._tables)
         merged.update(tables)
-        return Booking(self.spark, self.tables_dir, **merged)
+        return Booking(self.spark, self.tables_dir, self.changes, **merged)
+
+
+REMOVED, ADDED, COMMIT = "removed", "added", "committed"
+
+
+def apply_delta(table: DataFrame, removed: DataFrame | None, added: DataFrame | None) -> DataFrame:
+    """``table`` without the rows whose key is in ``removed``, and with those of ``added``."""
+    if removed is not None:
+        table = table.join(removed, removed.columns, "left_anti")
+    return table if added is None else table.unionByName(added)
+
+
+def commit_change(removed: dict[str, DataFrame], added: dict[str, DataFrame], folder: str) -> None:
+    """Write the rows a batch removes and adds, table by table, and a commit record when all are stored.
+
+    What is written follows the batch, not the tables.  Readers respect only
+    committed batches, so one that stops half way has changed nothing.
+    """
+    parts = [(f"{folder}/{REMOVED}/{n}", df) for n, df in removed.items()]
+    parts += [(f"{folder}/{ADDED}/{n}", df) for n, df in added.items()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda part: write_table(part[1], part[0]), parts))
+    spark = parts[0][1].sparkSession
+    write_table(spark.createDataFrame([(path,) for path, _ in parts], "path string"), f"{folder}/{COMMIT}")
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, f"{folder}/{COMMIT}/_SUCCESS")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -93,8 +143,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="bosun-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return sc.getCheckpointDir().rstrip("/")
 
 
 # Stage folders written by cut_lineage inside an ``intermediate_tables`` block.
@@ -179,17 +228,11 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str, parallelism: int = 4) -> dict[str, str]:
-    """Write several tables under ``out_dir`` as concurrent Spark jobs; returns the path of each."""
-    paths = {name: table_path(out_dir, name) for name in tables}
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
-        list(pool.map(lambda name: write_table(tables[name], paths[name]), tables))
-    return paths
-
-
 __all__ = [
     "Booking",
     "append_rows",
+    "apply_delta",
+    "commit_change",
     "cut_lineage",
     "intermediate_tables",
     "new_run_dir",
@@ -199,5 +242,4 @@ __all__ = [
     "shared_dir",
     "table_path",
     "write_table",
-    "write_tables",
 ]

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from bosun.model import RK_TRIP, TABLES
 from bosun.sources.tables import is_dir
 
-FINDING_COLUMNS = ["rule", *RK_TRIP, "takeoff", "arrival"]
+FINDING_SCHEMA = (
+    "rule string, reservation_start_date date, reservation_end_date date, boat_country string, cni string, "
+    "takeoff date, arrival date"
+)
 
 
 def trip_rules() -> list[tuple[str, Column]]:
@@ -77,7 +80,7 @@ def start_trip_checks(
 
 def read_findings(spark: SparkSession, out_path: str) -> DataFrame:
     """The committed findings, one row per rule and distinct trip."""
-    return spark.read.parquet(out_path).select(*FINDING_COLUMNS).distinct()
+    return spark.read.schema(FINDING_SCHEMA).parquet(out_path).distinct()
 
 
 STREAM_TRIP_CHECKS_SQL = """
