@@ -31,6 +31,8 @@ from bosun.llm.batches import map_rows
 TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1 << 18
 CHUNK = 256
+SHIFT = 24  # bits of a token id
+MASK, NEVER = (1 << SHIFT) - 1, 1 << 62
 # How byte-level tokenizers split a text when their file names no pattern.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -66,13 +68,17 @@ class Encoder(dict):
         super().__init__()
         spec = json.loads(definition)
         model = spec["model"]
-        self.ids = {t: i.to_bytes(4, "little") for t, i in model["vocab"].items()}
+        vocab = model["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.ranks = {m: i for i, m in enumerate(merges)}
-        self.suffix = model.get("end_of_word_suffix") or ""
-        plain = [(a.removesuffix(self.suffix), b.removesuffix(self.suffix)) for a, b in merges] if self.suffix else merges
-        self.lookahead = sufficient_lookahead(plain)
-        self.letters = dict(enumerate(byte_letters()))
+        suffix = model.get("end_of_word_suffix") or ""
+        self.lookahead = sufficient_lookahead((a.removesuffix(suffix), b.removesuffix(suffix)) for a, b in merges)
+        # a pair of ids gives its rank and the merged id as one number, so that the least is the next to apply
+        self.merges = {vocab[a] << SHIFT | vocab[b]: rank << SHIFT | vocab[a + b] for rank, (a, b) in enumerate(merges)}
+        self.letters = [vocab[letter] for letter in byte_letters()]
+        self.last_letters = [vocab[letter + suffix] for letter in byte_letters()]
+        self.lengths = {i: len(token.removesuffix(suffix)) for token, i in vocab.items()}
+        self.packed = {i: i.to_bytes(4, "little") for i in vocab.values()}
+        self.words: dict[str, bytes] = {}
         steps = [spec.get("normalizer") or {}, spec.get("pre_tokenizer") or {}]
         steps = [x for s in steps for x in s.get("normalizers", s.get("pretokenizers", [s]))]
         self.lower = any(s.get("type") == "Lowercase" for s in steps)
@@ -86,37 +92,42 @@ class Encoder(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        words = self.pattern.findall(part)
-        self[part] = ids = b"".join([self.ids[t] for word in words for t in self.split(word)])
+            self.words.clear()
+        found = []
+        for word in self.pattern.findall(part):
+            ids = self.words.get(word)
+            if ids is None:
+                ids = self.words[word] = b"".join([self.packed[i] for i in self.split(word)])
+            found.append(ids)
+        self[part] = ids = b"".join(found)
         return ids
 
-    def split(self, word: str, chunk: int = CHUNK) -> Iterator[str]:
-        """The tokens of one word, each emitted as soon as it is stable."""
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        at = 0
+    def split(self, word: str, chunk: int = CHUNK) -> Iterator[int]:
+        """The token ids of one word, each emitted as soon as it is stable."""
+        letters, at = word.encode(), 0
         while len(letters) - at > self.lookahead + chunk:
-            end = at + self.lookahead + chunk
-            stable = end - self.lookahead
-            for token in self.merge(list(letters[at:end])):
-                if at + len(token) > stable:
+            stable = at + chunk
+            for token in self.merge([self.letters[b] for b in letters[at : stable + self.lookahead]]):
+                if at + self.lengths[token] > stable:
                     break
                 yield token
-                at += len(token)
-        yield from self.merge([*letters[at:-1], letters[-1] + self.suffix])
+                at += self.lengths[token]
+        yield from self.merge([*[self.letters[b] for b in letters[at:-1]], self.last_letters[letters[-1]]])
 
-    def merge(self, symbols: list[str]) -> list[str]:
+    def merge(self, ids: list[int]) -> list[int]:
         """Apply the merge of lowest rank, leftmost first, until none applies."""
-        rank, never = self.ranks.get, len(self.ranks)
-        pairs = [rank(p, never) for p in zip(symbols, symbols[1:])]
-        while pairs and (least := min(pairs)) < never:
+        look = self.merges.get
+        pairs = [look(a << SHIFT | b, NEVER) for a, b in zip(ids, ids[1:])]
+        while pairs and (least := min(pairs)) != NEVER:
             i = pairs.index(least)
-            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+            merged = least & MASK
+            ids[i : i + 2] = (merged,)
             del pairs[i]
             if i:
-                pairs[i - 1] = rank((symbols[i - 1], symbols[i]), never)
+                pairs[i - 1] = look(ids[i - 1] << SHIFT | merged, NEVER)
             if i < len(pairs):
-                pairs[i] = rank((symbols[i], symbols[i + 1]), never)
-        return symbols
+                pairs[i] = look(merged << SHIFT | ids[i + 1], NEVER)
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers; special tokens in the text keep their ids."""
