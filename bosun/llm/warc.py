@@ -35,14 +35,13 @@ _BREAK = re.compile(
 _TAG = re.compile(r"""<[a-z/!?](?:[^>"']|"[^"]*"|'[^']*')*+>|<[a-z/!?][^>]*>""", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 _LINK = re.compile(r"""<a\s(?:[^>"']|"[^"]*"|'[^']*')*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_BLANKS = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r" ?\n\s*")
 
 
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line for each block of it."""
     text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
-    return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
+    lines = (_one_line(line) for line in html.unescape(text).split("\n"))
+    return "\n".join(filter(None, lines))
 
 
 def digest(data: bytes) -> str:
