@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from bosun.llm.batches import map_rows
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 17
 CHUNK = 256
 SHIFT = 24  # bits of a token id
 MASK, NEVER = (1 << SHIFT) - 1, 1 << 62
