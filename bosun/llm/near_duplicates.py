@@ -30,7 +30,7 @@ MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.999
 TREES = 20
 LABEL_LENGTH = 6
-BLOCK_SHINGLES = 200_000
+BLOCK_SHINGLES = 40_000
 
 VERIFIED = "doc_id long, links long, root long"
 
