@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.plans import analytics, audit, changes, listings, reports, requests, rules, view
-from bosun.sources import intervals, loading
+from bosun.plans import analytics, audit, changes, listings, reports, requests, routes, rules, view
+from bosun.sources import consistency, intervals, loading
 from bosun.sources.tables import (
     Booking,
     commit_change,
@@ -273,6 +273,14 @@ def late_change_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.late_change_requests(_db(spark, tables_dir))
 
 
+def route_clearance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.route_clearance(_db(spark, tables_dir))
+
+
+def audit_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.audit_routes(_db(spark, tables_dir))
+
+
 def audit_integrity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every check's violations written under ``out_dir`` (a fresh folder by default); the summary."""
     return audit.audit_integrity(_db(spark, tables_dir), out_dir or new_run_dir(spark, "audit_integrity"))
@@ -286,6 +294,11 @@ def load_booking_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return loading.load_tables(_db(spark, tables_dir), out_dir or new_run_dir(spark, "load_booking_tables"))
 
 
+def build_consistent_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tables that satisfy every declared rule written under ``out_dir`` (a fresh folder by default); the summary."""
+    return consistency.build_tables(_db(spark, tables_dir), out_dir or new_run_dir(spark, "build_consistent_tables"))
+
+
 def build_date_intervals(spark: SparkSession, tables_dir: str, interval_path: str | None = None) -> DataFrame:
     """Merge reservation periods into the interval table at ``interval_path`` (new by default)."""
     path = interval_path or table_path(new_run_dir(spark, "build_date_intervals"), "date_interval")

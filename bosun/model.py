@@ -140,6 +140,29 @@ TABLES: dict[str, Table] = {
             _schema(("start_date", DATE), ("end_date", DATE)),
             ("start_date", "end_date"),
         ),
+        Table(
+            "jurisdictions",
+            _schema(("name", STR), ("type", STR), ("country_name", STR)),
+            ("name",),
+        ),
+        Table(
+            "certificate_jurisdictions",
+            _schema(("jurisdiction", STR), ("sailor", STR), ("issue_date", TS)),
+            ("jurisdiction", "sailor", "issue_date"),
+        ),
+        Table(
+            "trip_crossings",
+            _schema(
+                ("takeoff", DATE),
+                ("reservation_start_date", DATE),
+                ("reservation_end_date", DATE),
+                ("boat_country", STR),
+                ("cni", STR),
+                ("sequence_no", T.LongType()),
+                ("jurisdiction", STR),
+            ),
+            ("takeoff",) + RK_TRIP + ("sequence_no",),
+        ),
         Table(
             "change_requests",
             _schema(

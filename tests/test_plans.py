@@ -10,7 +10,7 @@ import re
 import pytest
 
 from bosun import jobs
-from bosun.plans import analytics, changes, listings, reports, rules, view
+from bosun.plans import analytics, changes, listings, reports, routes, rules, view
 from bosun.sources.tables import Booking
 
 PLANNED = {
@@ -23,6 +23,7 @@ PLANNED = {
         listings.list_locations, listings.list_crew, listings.reservation_responsible, listings.crew_size,
         listings.eligible_skippers, listings.list_trips, listings.is_authorised, listings.latest_reservation,
         reports.boat_utilisation, reports.sailor_summary, reports.reservation_overview,
+        routes.route_clearance, routes.audit_routes,
     )},
     **rules.CHECKS,
     "scope_length_mismatches": rules.scope_length_mismatches,
