@@ -8,8 +8,10 @@ the likelihood most until none moves.
 The vocabulary grows with the corpus and is never held in one place.  Texts
 are read once, in chunks; a chunk sends out its distinct words, and gets their
 counts over all chunks back.  Words with a frequency of at least MIN_SHARE, of
-which there can be no more than 1 / MIN_SHARE, are clustered one by one;
-rarer words are clustered together with those about as frequent.
+which there can be no more than 1 / MIN_SHARE, are exchanged one by one, with
+rarer words standing beside them by the size of their count.  Then every rarer
+word gets its own class, the most likely one given the classes before and
+after it wherever it occurs.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,10 +36,14 @@ EXCHANGE_ROUNDS = 8
 SMOOTHING = 5.0
 CHUNK_WORDS = 1 << 21
 END = 1  # code of the end of a text
-UNSEEN = 64  # band of words without a training count
+BANDS = 64  # symbols of rarer words, by the size of their count
+UNSEEN = CLASSES  # class of words without a training count
 
 READ = "kind string, chunk long, doc_id long, held_out boolean, places binary, code long, n long"
-SYMBOLS = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, base_sum double, symbols binary"
+PAIRS = "pair long, n long"
+CONTEXTS = "code long, contexts array<long>"
+ASSIGNED = "code long, class int"
+NAMED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, base_sum double, classes binary"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -161,82 +168,174 @@ def score_texts(documents: DataFrame) -> DataFrame:
     common = once.filter(F.col("count") >= max(1, tokens * MIN_SHARE)).select("code").collect()
     common = np.sort(np.array([r.code for r in common], dtype=np.int64))
 
-    symbol_schema = arrow_schema(SYMBOLS)
+    texts = read.filter("kind = 'text'").select("chunk", "doc_id", "held_out", "places").groupBy("chunk")
+    counted = words.select("chunk", "code", "count")
+    size = len(common) + BANDS
+    pair_schema, context_schema, assigned_schema, named_schema = map(arrow_schema, (PAIRS, CONTEXTS, ASSIGNED, NAMED))
 
-    def name_words(texts: pa.Table, words: pa.Table) -> pa.Table:
-        return _name_words(texts, words, common, symbol_schema)
+    def count_symbols(texts: pa.Table, words: pa.Table) -> pa.Table:
+        codes, counts = _word_list(words, "code", "count")
+        return _count_pairs(_symbols(codes, counts, common)[_training_places(texts)], size, pair_schema)
 
-    texts = read.filter("kind = 'text'").select("chunk", "doc_id", "held_out", "places")
-    counted = words.select("chunk", "code", "count")
-    named = texts.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(name_words, SYMBOLS)
-    named = cut_lineage(named, "symbols")
+    bigrams = _add_up(texts.cogroup(counted.groupBy("chunk")).applyInArrow(count_symbols, PAIRS), size)
+    label = exchange_classes(bigrams)
+    one_hot = np.eye(CLASSES + 1)[label]
+    steps = ClassModel(one_hot.T @ bigrams @ one_hot, tokens, single).step[:CLASSES, :CLASSES]
 
-    size = len(common) + UNSEEN + 1
-    bigrams = np.zeros((size, size))
-    pairs = map_rows(named.filter("not held_out").select("symbols"), lambda rows: _count_pairs(rows, size), "pair long, n long")
-    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    bigrams.ravel()[found["pair"].to_numpy()] = found["n"].to_numpy()
-    model = ClassModel(bigrams, exchange_classes(bigrams), tokens, single)
+    def count_contexts(texts: pa.Table, words: pa.Table) -> pa.Table:
+        codes, counts = _word_list(words, "code", "count")
+        symbols = _symbols(codes, counts, common)
+        return _count_contexts(_training_places(texts), codes, label[symbols], symbols >= len(common), context_schema)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _assign_classes(batches, np.vstack([steps, steps.T]), assigned_schema)
+
+    contexts = texts.cogroup(counted.groupBy("chunk")).applyInArrow(count_contexts, CONTEXTS)
+    rare = contexts.repartition("code").sortWithinPartitions("code").mapInArrow(assign, ASSIGNED)
+
+    def name_words(texts: pa.Table, words: pa.Table) -> pa.Table:
+        codes, counts, own = _word_list(words, "code", "count", "class")
+        classes = np.where(own < 0, label[_symbols(codes, counts, common)], own)
+        return _name_words(texts, counts, np.where(counts > 0, classes, UNSEEN), named_schema)
+
+    classed = counted.join(rare, "code", "left").select("chunk", "code", "count", F.coalesce("class", F.lit(-1)).alias("class"))
+    named = cut_lineage(texts.cogroup(classed.groupBy("chunk")).applyInArrow(name_words, NAMED), "classes")
+    pairs = map_rows(named.filter("not held_out").select("classes"), _count_moves, PAIRS)
+    model = ClassModel(_add_up(pairs, CLASSES + 1), tokens, single)
     offset = np.log10(tokens + 0.1 * (distinct + 1))
 
     def score(rows):
-        for doc, held_out, n, known, log_counts, base_sum, symbols in rows:
-            found = model.score(np.frombuffer(symbols, dtype="<u2"), known, log_counts)
+        for doc, held_out, n, known, log_counts, base_sum, classes in rows:
+            found = model.score(np.frombuffer(classes, dtype=np.uint8), known, log_counts)
             yield doc, held_out, n, known, tokens, base_sum - n * offset, found
 
     return map_rows(named, score, SCORES)
 
 
-def _name_words(texts: pa.Table, words: pa.Table, common: np.ndarray, schema: pa.Schema) -> pa.Table:
-    """Replace the words of a chunk's texts by symbols: common words one by one, others by the size of their count."""
+def _word_list(words: pa.Table, *columns: str) -> list[np.ndarray]:
+    """Columns of a chunk's words in the order that places refer to."""
     order = np.argsort(words["code"].to_numpy().view(np.uint64))
-    codes, counts = (words[c].to_numpy()[order] for c in ("code", "count"))
-    band = np.where(counts > 0, np.log2(np.maximum(counts, 1)).astype(np.int64), UNSEEN)
-    place = np.minimum(np.searchsorted(common, codes), max(0, len(common) - 1))
-    is_common = common[place] == codes if len(common) else np.zeros(len(codes), dtype=bool)
-    symbol = np.where(is_common, place, len(common) + band).astype("<u2")
+    return [words[c].to_numpy()[order] for c in columns]
+
+
+def _places(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _training_places(texts: pa.Table) -> np.ndarray:
+    """The training texts of a chunk, one after the other; as each closes with an end, each also begins after one."""
+    kept = texts.filter(pc.invert(texts["held_out"]))["places"].to_pylist()
+    return np.concatenate([_places(p) for p in kept]) if kept else np.empty(0, dtype="<u4")
+
+
+def _symbols(codes: np.ndarray, counts: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The symbols of words in the exchange: common words one by one, others by the size of their count."""
+    band = len(common) + np.log2(np.maximum(counts, 1)).astype(np.int64)
+    if not len(common):
+        return band
+    place = np.minimum(np.searchsorted(common, codes), len(common) - 1)
+    return np.where(common[place] == codes, place, band)
+
+
+def _count_pairs(ids: np.ndarray, size: int, schema: pa.Schema) -> pa.Table:
+    """How often each symbol follows another, as ``first * size + second``; the first follows the last."""
+    counts = np.bincount(np.roll(ids, 1).astype(np.int64) * size + ids, minlength=1)
+    pairs = np.flatnonzero(counts)
+    return pa.Table.from_arrays([pa.array(pairs), pa.array(counts[pairs])], schema=schema)
+
+
+def _add_up(pairs: DataFrame, size: int) -> np.ndarray:
+    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros((size, size))
+    total.ravel()[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def _count_moves(rows) -> Iterator[tuple]:
+    """How often each class follows another in the texts of a partition."""
+    size = CLASSES + 1
+    total = np.zeros(size * size, dtype=np.int64)
+    for (classes,) in rows:
+        ids = np.frombuffer(classes, dtype=np.uint8).astype(np.int64)
+        total += np.bincount(np.roll(ids, 1) * size + ids, minlength=size * size)
+    found = np.flatnonzero(total)
+    yield from zip(found.tolist(), total[found].tolist())
+
+
+def _count_contexts(
+    at: np.ndarray, codes: np.ndarray, classes: np.ndarray, is_rare: np.ndarray, schema: pa.Schema
+) -> pa.Table:
+    """For each rare word of a chunk, how often each class stands before it and after it.
+
+    A context is the class before, or CLASSES plus the class after; it is
+    packed with its count as ``count * 2 * CLASSES + context``.
+    """
+    own, rare = classes[at], is_rare[at]
+    start = at[rare].astype(np.int64) * 2 * CLASSES
+    keys = np.concatenate([start + np.roll(own, 1)[rare], start + CLASSES + np.roll(own, -1)[rare]])
+    keys, n = np.unique(keys, return_counts=True)
+    words, first = np.unique(keys // (2 * CLASSES), return_index=True)
+    packed = pa.array(n * 2 * CLASSES + keys % (2 * CLASSES), pa.int64())
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), packed)
+    return pa.Table.from_arrays([pa.array(codes[words], pa.int64()), lists.cast(schema.field("contexts").type)], schema=schema)
+
+
+def _assign_classes(batches: Iterator[pa.RecordBatch], gain: np.ndarray, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The most likely class of each word, whose rows of contexts follow each other.
+
+    ``gain`` has the log probability that one context adds to each class.
+    """
+    width = len(gain)
+
+    def choose(codes, counts):
+        return pa.RecordBatch.from_arrays([pa.array(codes), pa.array((counts @ gain).argmax(axis=1), pa.int32())], schema=schema)
+
+    last, held = np.empty(0, dtype=np.int64), np.empty((0, width))  # the last word may go on in the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lists = batch.column("contexts")
+        codes, word = np.unique(np.append(last, batch.column("code").to_numpy()), return_inverse=True)
+        packed = lists.flatten().to_numpy()
+        owner = np.repeat(word[len(last) :], pc.list_value_length(lists).to_numpy())
+        counts = np.bincount(owner * width + packed % width, packed // width, len(codes) * width).reshape(-1, width)
+        counts[: len(last)] += held
+        yield choose(codes[:-1], counts[:-1])
+        last, held = codes[-1:], counts[-1:]
+    if len(last):
+        yield choose(last, held)
+
+
+def _name_words(texts: pa.Table, counts: np.ndarray, classes: np.ndarray, schema: pa.Schema) -> pa.Table:
+    """Replace the words of a chunk's texts by their classes, and add up what depends on their counts."""
+    classes = classes.astype(np.uint8)
     log_count, log_base = np.log10(np.maximum(counts, 1)), np.log10(counts + 0.1)
     rows = []
     for doc, held_out, places in zip(*[texts[c].to_pylist() for c in ("doc_id", "held_out", "places")]):
-        at = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+        at = _places(places)
         known = int((counts[at] > 0).sum())
-        rows.append((doc, held_out, len(at), known, log_count[at].sum(), log_base[at].sum(), symbol[at].tobytes()))
+        rows.append((doc, held_out, len(at), known, log_count[at].sum(), log_base[at].sum(), classes[at].tobytes()))
     columns = zip(*rows) if rows else [[] for _ in schema]
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _count_pairs(rows, size: int) -> Iterator[tuple]:
-    """How often each symbol follows another, as ``first * size + second``; a text begins after an end."""
-    total: dict[int, int] = {}
-    for (symbols,) in rows:
-        ids = np.frombuffer(symbols, dtype="<u2").astype(np.int64)
-        for pair, n in zip(*[x.tolist() for x in np.unique(np.roll(ids, 1) * size + ids, return_counts=True)]):
-            total[pair] = total.get(pair, 0) + n
-    yield from total.items()
-
-
 class ClassModel:
     """Class transitions and word emissions as log10 probabilities."""
 
-    def __init__(self, bigrams: np.ndarray, label: np.ndarray, tokens: int, single: int):
-        classes = int(label.max()) + 1
-        one_hot = np.eye(classes)[label]
-        moves = one_hot.T @ bigrams @ one_hot
+    def __init__(self, moves: np.ndarray, tokens: int, single: int):
+        """Learn from how often each class follows another; the last class is that of unseen words."""
         sizes = moves.sum(axis=0)
-        share = (sizes + 1e-9) / (sizes.sum() + 1e-9 * classes)
-        self.label = label
-        self.unseen = len(bigrams) - 1
+        share = (sizes + 1e-9) / (sizes.sum() + 1e-9 * len(moves))
         self.step = np.log10((moves + SMOOTHING * share) / (moves.sum(axis=1, keepdims=True) + SMOOTHING))
         self.step -= np.log10(np.maximum(sizes, 1))
         # new words are as likely as words met once were, each time one was met (Good and Turing)
         new = min(0.5, max(single, 0.1) / tokens) if tokens else 1.0
         self.log_new, self.log_old = np.log10(new), np.log10(max(1 - new, 1e-9))
 
-    def score(self, symbols: np.ndarray, known: int, log_counts: float) -> float:
+    def score(self, classes: np.ndarray, known: int, log_counts: float) -> float:
         """Log10 probability of a text, whose known words have counts with logarithms adding up to ``log_counts``."""
-        classes = self.label[symbols]
-        steps = self.step[np.roll(classes, 1), classes][symbols != self.unseen]
-        return float(steps.sum() + log_counts + known * self.log_old + (len(symbols) - known) * self.log_new)
+        steps = self.step[np.roll(classes, 1), classes][classes != UNSEEN]
+        return float(steps.sum() + log_counts + known * self.log_old + (len(classes) - known) * self.log_new)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,21 @@ def test_classes_beat_single_words_on_held_out_texts(spark):
     assert ours > 0.9 * words
 
 
+def test_rare_words_get_classes_from_their_neighbours(spark, monkeypatch):
+    """Rare words of two kinds, equally frequent, stand between other frequent words."""
+    monkeypatch.setattr(language_model, "MIN_SHARE", 1 / 50)
+    pick = np.random.default_rng(3)
+    around = {"n": "the {} of", "v": "to {} up"}
+    rows = []
+    for i in range(400):
+        kinds = pick.choice(["n", "v"], 40)
+        rows.append((i, " ".join(around[k].format(f"{k}{pick.integers(200)}") for k in kinds)))
+    scores = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).filter("held_out")
+    ours, phrases = scores.agg(F.sum("score"), F.sum((F.col("n_tokens") - 1) / 3)).first()
+    # a phrase takes one choice of two kinds and one of 200 words; a class that mixes the kinds costs two choices more
+    assert ours / phrases > -math.log10(2 * 200) - 0.15
+
+
 def test_exchange_separates_the_kinds():
     bigrams = np.zeros((20, 20))
     bigrams[:10, 10:] = bigrams[10:, :10] = 5 + np.random.default_rng(2).integers(3, size=(10, 10))
