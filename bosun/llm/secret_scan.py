@@ -5,13 +5,14 @@ strings.  They also label a bounded sample of the texts, from which a
 linear-chain conditional random field learns to tag words as the beginning of
 a secret, its inside, or outside of any.  Its features are the shape of a
 word, the words around it and the kind of text it stands in.  The field is
-decoded (Viterbi) around every word of eight or more characters that holds a
-digit, and adds the secrets that no pattern found.
+decoded (Viterbi) over all words of every text, in overlapping pieces, and adds
+the secrets that no pattern found.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,6 +25,10 @@ from bosun.llm.batches import map_rows
 TRAINING_TEXTS = 5000
 MIN_LENGTH = 8
 CONTEXT = 3
+WINDOWS_EACH = 2  # training windows of a text around secrets, around words with a digit, and around other long words
+PIECE, OVERLAP = 64, 8
+BATCH_CHARS = 1 << 20
+KNOWN_WORDS = 200_000
 REPLACEMENT = "[secret]"
 
 ASSIGN = re.compile(
@@ -36,11 +41,9 @@ KINDS = ("assign", "access", "hex", "learned")
 
 FOUND = "doc_id long, n_assign long, n_access long, n_hex long, base_spans string, spans string"
 
-_FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9+/_.=-]*")
-_BEFORE = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_.=-")
 _WORD = re.compile(r"[\w+/.-]+|[^\w\s]")
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
-NEAR = 80
+_PAD = [""] * (CONTEXT + 2)
 
 
 class Span(NamedTuple):
@@ -61,50 +64,36 @@ def match_patterns(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def suspects(text: str) -> Iterator[tuple[int, int]]:
-    """Words of MIN_LENGTH or more characters with a digit."""
-    for m in _FROM_DIGIT.finditer(text):
-        start = m.start()
-        while start and text[start - 1] in _BEFORE:
-            start -= 1
-        if m.end() - start >= MIN_LENGTH:
-            yield start, m.end()
-
-
-def _shape(word: str) -> str:
-    """What a word is made of."""
-    kinds = "".join(
-        name
-        for name, test in (
-            ("9", r"[0-9]"), ("a", r"[g-z]"), ("f", r"[a-f]"), ("A", r"[G-Z]"), ("F", r"[A-F]"), (".", r"[+/_.=-]"), ("é", r"[^\x00-\x7f]")
-        )
-        if re.search(test, word)
-    )
-    return kinds or word
-
-
-def window(text: str, start: int, end: int, setting: str) -> tuple[list[list[str]], list[tuple[int, int]]]:
-    """Features and positions of a suspect and the CONTEXT words on either side; missing words are empty."""
-    before = [(m.start() + max(0, start - NEAR), m[0]) for m in _WORD.finditer(text[max(0, start - NEAR) : start])]
-    after = [(m.start() + end, m[0]) for m in _WORD.finditer(text[end : end + NEAR])]
-    words = [(start, "")] * (CONTEXT + 1) + before
-    words = words[-CONTEXT - 1 :] + [(start, text[start:end])] + after[: CONTEXT + 1]
-    words += [(end, "")] * (2 * CONTEXT + 3 - len(words))
-    names = [w.lower() if len(w) < 12 else "" for _, w in words]
-    features = [
-        [
-            f"shape {_shape(word)}",
-            f"length {min(len(word), 64).bit_length()}",
-            f"letters {len(set(word)) // 4}",
-            f"before {names[i - 1]}",
-            f"after {names[i + 1]}",
-            f"second before {names[i - 2] if i > 1 else ''}",
-            f"text {setting} {len(word) >= MIN_LENGTH}",
-        ]
-        for i, (_, word) in enumerate(words)
-        if 0 < i < len(words) - 1
+def _kind(char: str) -> str:
+    for name, test in (("9", "[0-9]"), ("a", "[g-z]"), ("f", "[a-f]"), ("A", "[G-Z]"), ("F", "[A-F]"), (".", "[+/_.=-]")):
+        if re.match(test, char):
+            return name
+    return ""
+
+
+_KINDS = {chr(i): _kind(chr(i)) for i in range(128)}
+
+
+def _name(word: str) -> str:
+    return word.lower() if len(word) < 12 else ""
+
+
+def _own_features(word: str) -> list[str]:
+    """What a word is made of, how long it is, and how many different characters it has."""
+    chars = set(word)
+    shape = "".join(sorted({_KINDS.get(c, "é") for c in chars})) or word
+    return [f"shape {shape}", f"length {min(len(word), 64).bit_length()}", f"letters {len(chars) // 4}"]
+
+
+def word_features(words: list[str], i: int, setting: str) -> list[str]:
+    """Features of word ``i``, which has two words before it and one after."""
+    return [
+        *_own_features(words[i]),
+        f"before {_name(words[i - 1])}",
+        f"after {_name(words[i + 1])}",
+        f"second before {_name(words[i - 2])}",
+        f"text {setting} {len(words[i]) >= MIN_LENGTH}",
     ]
-    return features, [(at, at + len(word)) for at, word in words[1:-1]]
 
 
 def text_setting(text: str) -> str:
@@ -139,8 +128,8 @@ class Field:
                 backward[:, b] = _log_sum(self.moves + (scores[:, b + 1] + backward[:, b + 1])[:, None, :], 2)
             total = _log_sum(forward[:, -1], 1)[:, None]
             miss = truth - np.exp(forward + backward - total[:, :, None])
-            slope = np.zeros_like(self.weights)
-            np.add.at(slope, features, miss[:, :, None, :])
+            spread = np.repeat(miss.reshape(-1, 3), features.shape[2], axis=0)
+            slope = np.stack([np.bincount(features.ravel(), spread[:, k], len(self.weights)) for k in range(3)], axis=1)
             turns = np.zeros((3, 3))
             for t in range(1, length):
                 joint = forward[:, t - 1, :, None] + self.moves + (scores[:, t] + backward[:, t])[:, None, :]
@@ -155,18 +144,51 @@ class Field:
     def encode(self, windows: list[list[list[str]]]) -> np.ndarray:
         return np.array([[[self.index.get(f, 0) for f in word] for word in w] for w in windows])
 
-    def tag(self, windows: list[list[list[str]]]) -> np.ndarray:
-        """The most probable tags of each window (Viterbi)."""
-        scores = self.weights[self.encode(windows)].sum(axis=2)
-        best, back = scores[:, 0], []
-        for t in range(1, scores.shape[1]):
+    def tag(self, scores: np.ndarray) -> np.ndarray:
+        """The most probable tags (Viterbi) of a row of words, given the score of each tag for each word.
+
+        The row is cut into pieces of PIECE words, each decoded with OVERLAP more words on either side.
+        """
+        count = -(-len(scores) // PIECE)
+        padded = np.zeros((count * PIECE + 2 * OVERLAP, 3))
+        padded[OVERLAP : OVERLAP + len(scores)] = scores
+        steps = padded[np.arange(PIECE + 2 * OVERLAP)[:, None] + PIECE * np.arange(count)]
+        best, back = steps[0], []
+        for step in steps[1:]:
             ways = best[:, :, None] + self.moves
             back.append(ways.argmax(axis=1))
-            best = ways.max(axis=1) + scores[:, t]
-        tags = [best.argmax(axis=1)]
+            best = ways.max(axis=1) + step
+        tags, every = [best.argmax(axis=1)], np.arange(count)
         for step in reversed(back):
-            tags.append(np.take_along_axis(step, tags[-1][:, None], axis=1)[:, 0])
-        return np.array(tags[::-1]).T
+            tags.append(step[every, tags[-1]])
+        return np.array(tags[::-1])[OVERLAP:-OVERLAP].T.ravel()[: len(scores)]
+
+
+class WordScores(dict):
+    """Places of words in a table of the features that each gives to itself and to the words around it."""
+
+    def __init__(self, field: Field):
+        self.field, self.table = field, np.zeros((1024, 7), dtype=np.int32)
+
+    def __missing__(self, word: str) -> int:
+        place, name, index = len(self), _name(word), self.field.index
+        if place == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        features = [*_own_features(word), f"before {name}", f"second before {name}", f"after {name}"]
+        self.table[place] = [*[index.get(f, 0) for f in features], len(word) >= MIN_LENGTH]
+        self[word] = place
+        return place
+
+    def score(self, texts: list[list[str]], settings: list[str]) -> np.ndarray:
+        """The score of each tag for each word of ``texts``, which begin and end with empty words."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        at = np.array([self[w] for words in texts for w in words])
+        *own, before, second, after, is_long = self.table[at].T
+        kinds = np.array([[self.field.index.get(f"text {s} {long}", 0) for long in (False, True)] for s in settings])
+        kind = kinds[np.repeat(np.arange(len(texts)), [len(words) for words in texts]), is_long]
+        features = [*own, np.roll(before, 1), np.roll(second, 2), np.roll(after, -1), kind]
+        return sum(self.field.weights[f] for f in features)
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -175,46 +197,88 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 def _examples(rows) -> Iterator[tuple]:
-    """Windows around suspects, tagged by the fixed patterns."""
+    """Windows around long words, tagged by the fixed patterns; of each kind of word no more than WINDOWS_EACH a text."""
     for (text,) in rows:
         text = (text or b"").decode()
         known, setting = match_patterns(text), text_setting(text)
-        for start, end in suspects(text):
-            features, places = window(text, start, end, setting)
-            tags, last = [], None
-            for (a, b), word in zip(places, features):
-                hit = next((s for s in known if s.start <= a and b <= s.end and b - a >= MIN_LENGTH), None)
-                tags.append(_OUTSIDE if hit is None else _INSIDE if hit == last else _BEGIN)
-                last = hit
-            yield features, tags
+        found = list(_WORD.finditer(text))
+        words = [*_PAD, *[m[0] for m in found], *_PAD]
+        tags, last = [_OUTSIDE] * len(words), None
+        kinds: tuple[list[int], ...] = ([], [], [])
+        at = 0
+        for i, m in enumerate(found, len(_PAD)):
+            while at < len(known) and known[at].end <= m.start():
+                at += 1
+            is_long = len(m[0]) >= MIN_LENGTH
+            hit = next((s for s in known[at : at + 3] if s.start <= m.start() and m.end() <= s.end), None) if is_long else None
+            if hit:
+                tags[i] = _INSIDE if hit == last else _BEGIN
+            last = hit
+            if is_long:
+                kinds[0 if hit else 1 if re.search("[0-9]", m[0]) else 2].append(i)
+        for places in kinds:
+            for i in sorted(places, key=lambda i: (zlib.crc32(words[i].encode()), i))[:WINDOWS_EACH]:
+                near = range(i - CONTEXT, i + CONTEXT + 1)
+                yield [word_features(words, k, setting) for k in near], [tags[k] for k in near]
 
 
 def train(documents: DataFrame) -> Field:
     """Fit the field on at most TRAINING_TEXTS texts, chosen by a hash so that every run takes the same."""
     sample = documents.select("text").orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS)
-    found = map_rows(sample, _examples, "features array<array<string>>, tags array<int>").limit(4 * TRAINING_TEXTS)
+    found = map_rows(sample, _examples, "features array<array<string>>, tags array<int>")
     return Field([(r.features, r.tags) for r in found.collect()])
 
 
 def find_secrets(text: str, field: Field) -> list[Span]:
     """All secrets of a text: what the patterns match and, elsewhere, what the field tags."""
-    spans = match_patterns(text)
-    open_words = [w for w in suspects(text) if not any(s.start < w[1] and w[0] < s.end for s in spans)]
-    if not open_words:
-        return spans
-    setting = text_setting(text)
-    windows, places = zip(*[window(text, *w, setting) for w in open_words])
-    learned = set()
-    for tags, at in zip(field.tag(windows), places):
-        first = last = CONTEXT
-        if tags[CONTEXT] == _OUTSIDE:
+    return _find_all([text], WordScores(field))[0]
+
+
+def _find_all(texts: list[str], scores: WordScores) -> list[list[Span]]:
+    words = [[*_PAD, *_WORD.findall(text), *_PAD] for text in texts]
+    tags = scores.field.tag(scores.score(words, [text_setting(text) for text in texts]))
+    found, end = [], 0
+    for text, own in zip(texts, words):
+        start, end = end, end + len(own)
+        spans = match_patterns(text)
+        own_tags = tags[start + len(_PAD) : end - len(_PAD)]
+        found.append(sorted([*spans, *_learned(text, own_tags, spans)]) if own_tags.any() else spans)
+    return found
+
+
+def _learned(text: str, tags: np.ndarray, spans: list[Span]) -> Iterator[Span]:
+    """Runs of tagged words with a long one among them, outside of ``spans``; signs that fill up a key belong to it."""
+    runs: list[list[int]] = []
+    last = None
+    for i, (m, tag) in enumerate(zip(_WORD.finditer(text), tags.tolist())):
+        if tag == _OUTSIDE or any(s.start < m.end() and m.start() < s.end for s in spans):
             continue
-        while first and tags[first] == _INSIDE and tags[first - 1] != _OUTSIDE:
-            first -= 1
-        while last + 1 < len(tags) and tags[last + 1] == _INSIDE:
-            last += 1
-        learned.add(Span(at[first][0], 3, at[last][1]))
-    return sorted([*spans, *learned])
+        is_long = len(m[0]) >= MIN_LENGTH
+        if tag == _INSIDE and last == i - 1:
+            runs[-1][1:] = m.end(), runs[-1][2] or is_long
+        else:
+            runs.append([m.start(), m.end(), is_long])
+        last = i
+    for start, end, is_long in runs:
+        if is_long:
+            while text[end : end + 1] == "=":
+                end += 1
+            yield Span(start, 3, end)
+
+
+def _with_secrets(rows, at: int, field: Field) -> Iterator[tuple]:
+    """Each row with its text, in column ``at``, and the secrets in it; many texts are tagged at once."""
+    scores = WordScores(field)
+    held, texts, size = [], [], 0
+    for row in rows:
+        held.append(row)
+        texts.append((row[at] or b"").decode())
+        size += len(texts[-1]) + 100
+        if size >= BATCH_CHARS:
+            yield from zip(held, texts, _find_all(texts, scores))
+            held, texts, size = [], [], 0
+    if held:
+        yield from zip(held, texts, _find_all(texts, scores))
 
 
 def _write(spans) -> str:
@@ -230,8 +294,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     field = train(documents)
 
     def run(rows):
-        for doc, text in rows:
-            spans = find_secrets((text or b"").decode(), field)
+        for (doc, _), _, spans in _with_secrets(rows, 1, field):
             kinds = [s.kind for s in spans]
             yield doc, *map(kinds.count, range(3)), _write(s for s in spans if s.kind < 3), _write(spans)
 
@@ -245,18 +308,17 @@ def hide_secrets(documents: DataFrame) -> DataFrame:
     at = names.index("text")
 
     def run(rows):
-        for row in rows:
+        for row, text, spans in _with_secrets(rows, at, field):
             row = [x.decode() if isinstance(x, bytes) and i in strings else x for i, x in enumerate(row)]
-            if row[at]:
-                parts, end = [], 0
-                for span in find_secrets(row[at], field):
-                    if span.start >= end:
-                        parts += [row[at][end : span.start], REPLACEMENT]
-                    end = max(end, span.end)
-                if parts:
-                    row[at] = "".join([*parts, row[at][end:]])
-                    if "n_chars" in names:
-                        row[names.index("n_chars")] = len(row[at])
+            parts, end = [], 0
+            for span in spans:
+                if span.start >= end:
+                    parts += [text[end : span.start], REPLACEMENT]
+                end = max(end, span.end)
+            if parts:
+                row[at] = "".join([*parts, text[end:]])
+                if "n_chars" in names:
+                    row[names.index("n_chars")] = len(row[at])
             yield tuple(row)
 
     strings = {i for i, f in enumerate(documents.schema) if f.dataType.simpleString() == "string"}

@@ -69,6 +69,21 @@ def test_field_learns_from_the_patterns(spark):
     assert clean.filter("text LIKE '%token = %'").count() == 0 and clean.count() == 120
 
 
+def test_field_finds_secrets_without_a_digit(spark):
+    """The passwords are made up for the test."""
+    parts = ["Summer", "Holiday", "House", "Garden", "River", "Winter", "Castle"]
+    pick = np.random.default_rng(4)
+    rows = []
+    for i in range(120):
+        rows.append((i, f'{prose(i, 12)} password : "{"".join(pick.choice(parts, 3))}" {prose(i + 500, 12)} understanding {prose(i, 5)}'))
+    field = secret_scan.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    hidden = 'so it was pwd : "SummerHolidayHouse" then'
+    assert secret_scan._write(secret_scan.find_secrets(hidden, field)) == "learned:17:35"
+    long = prose(1, 3000)
+    assert not secret_scan.find_secrets(f"{long} understanding {long}", field)
+    assert len(secret_scan.find_secrets(f"{long} {hidden} {long}", field)) == 1
+
+
 def test_secrets_in_odd_rows(documents, texts, nothing):
     rows = secret_scan.hide_secrets(documents).collect()
     assert {r.doc_id: r.text for r in rows if r.doc_id is not None} == texts
