@@ -119,7 +119,7 @@ class Field:
         seen = np.zeros_like(self.weights)
         pull = np.zeros_like(self.moves)
         for _ in range(steps):
-            scores = self.weights[features].sum(axis=2)
+            scores = sum(self.weights[features[:, :, k]] for k in range(features.shape[2]))
             forward, backward = np.zeros_like(scores), np.zeros_like(scores)
             forward[:, 0] = scores[:, 0]
             for t in range(1, length):
@@ -223,9 +223,11 @@ def _examples(rows) -> Iterator[tuple]:
 
 
 def train(documents: DataFrame) -> Field:
-    """Fit the field on at most TRAINING_TEXTS texts, chosen by a hash so that every run takes the same."""
-    sample = documents.select("text").orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS)
-    found = map_rows(sample, _examples, "features array<array<string>>, tags array<int>")
+    """Fit the field on at most TRAINING_TEXTS different texts, chosen by a hash so that every run takes the same."""
+    texts = documents.select("text", F.xxhash64("text").alias("hash"))
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(TRAINING_TEXTS)
+    sample = texts.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash")
+    found = map_rows(sample.select("text"), _examples, "features array<array<string>>, tags array<int>")
     return Field([(r.features, r.tags) for r in found.collect()])
 
 

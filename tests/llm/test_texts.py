@@ -84,6 +84,13 @@ def test_field_finds_secrets_without_a_digit(spark):
     assert len(secret_scan.find_secrets(f"{long} {hidden} {long}", field)) == 1
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TRAINING_TEXTS", 40)
+    rows = [(i, f"an understanding mark{i % 40} {prose(i % 40, 5)}") for i in range(400)]
+    field = secret_scan.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {f"after mark{i}" for i in range(40)} <= set(field.index)
+
+
 def test_secrets_in_odd_rows(documents, texts, nothing):
     rows = secret_scan.hide_secrets(documents).collect()
     assert {r.doc_id: r.text for r in rows if r.doc_id is not None} == texts
