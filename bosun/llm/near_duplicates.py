@@ -1,11 +1,10 @@
 """Similarity join of documents on word n-grams: every text with all others of Jaccard similarity 0.8 or more.
 
-Candidates come from a MinHash LSH forest.  A text has one label per tree, a
-sequence of shingle minima; the labels of a tree form a prefix trie, and the
-longer the prefix two texts share, the more alike they are.  Starting at
-whole labels, the prefix that must match is shortened until a pair at the
-least similarity is found with the target recall.  Texts that share such a
-prefix, directly or through others, form a candidate group.
+Candidates come from MinHash LSH in fixed bands.  A text has TREES labels, each
+a sequence of shingle minima, and two texts meet when the same label begins
+alike in both.  How much of it must match follows from the least similarity and
+the target recall alone.  Texts that meet, directly or through others, form a
+candidate group.
 
 Within a candidate group every pair is verified on its exact shingle sets.  A
 large group is cut into blocks and each pair of blocks is one unit of work,
