@@ -159,13 +159,33 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     recomputing what came before.
     """
     spark = df.sparkSession
-    folder = new_run_dir(spark, name)
-    path = f"{folder}/{name}.parquet"
+    path = _new_stage(spark, name)
     df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def store_sorted(df: DataFrame, key: str, buckets: int, name: str = "run") -> DataFrame:
+    """Like ``cut_lineage``, with the rows hashed by ``key`` into ``buckets`` sorted files.
+
+    Tables stored with the same number of buckets join and group on ``key``
+    without another shuffle.  Spark keeps the number of buckets in its
+    catalog only, so the table has an entry there until it has been opened.
+    """
+    spark = df.sparkSession
+    entry = f"bosun_{name}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", _new_stage(spark, name)).saveAsTable(entry)
+    table = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")  # the files belong to the folder, not to the catalog, and stay
+    return table
+
+
+def _new_stage(spark: SparkSession, name: str) -> str:
+    """The path of a new intermediate table, which an ``intermediate_tables`` block removes at its end."""
+    folder = new_run_dir(spark, name)
     stages = _STAGES.get()
     if stages is not None:
         stages.append(folder)
-    return spark.read.parquet(path)
+    return f"{folder}/{name}.parquet"
 
 
 @contextmanager
@@ -240,6 +260,7 @@ __all__ = [
     "is_dir",
     "scan_table",
     "shared_dir",
+    "store_sorted",
     "table_path",
     "write_table",
 ]
