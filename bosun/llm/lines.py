@@ -93,8 +93,9 @@ def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     for batch in range(batches):
         runs.add(keys.filter(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(batches)) == batch))
 
+    common = cut_lineage(runs.common(), "common-lines")
     placed = keys.select("doc_id", "text_key", F.posexplode("keys").alias("place", "line"))
-    found = placed.join(runs.common(), "line", "left_semi").groupBy("doc_id", "text_key")
+    found = placed.join(common, "line", "left_semi").groupBy("doc_id", "text_key")
     found = found.agg(F.sort_array(F.collect_set("place")).alias("places"))  # a repeated row has the same places
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "places")
 
