@@ -10,12 +10,12 @@ wrote, so the returned rows are exactly the ones stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.plans import analytics, audit, changes, listings, reports, requests, routes, rules, view
+from bosun.plans import analytics, audit, changes, listings, replay, reports, requests, routes, rules, view
 from bosun.sources import consistency, intervals, loading
 from bosun.sources.tables import (
     Booking,
@@ -330,13 +330,26 @@ def apply_change(
     ``changes`` names it.  ``changes_before`` are the batches this one builds on.
     """
     run = out_dir or new_run_dir(spark, name)
-    db = Booking(spark, tables_dir, changes_before)
-    with intermediate_tables(spark):
-        change = changes.CHANGES[name](db)
+    decided = _store_change(Booking(spark, tables_dir, changes_before), changes.CHANGES[name], run)
+    return decided.select("request_id", "status", "reason")
+
+
+def _store_change(db: Booking, build: Callable[[Booking], changes.Change], run: str) -> DataFrame:
+    with intermediate_tables(db.spark):
+        change = build(db)
         write_table(change.decided, f"{run}/decided")
-        decided = spark.read.parquet(f"{run}/decided")
+        decided = db.spark.read.parquet(f"{run}/decided")
         commit_change(change.removed(decided), change.added(decided), run)
-    return decided.select("request_id", "status", "reason")
+    return decided
+
+
+def replay_change_log(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, changes_before: Sequence[str] = ()
+) -> DataFrame:
+    """Apply the requests of all pages in order and commit what they change as one batch; return the outcomes."""
+    run = out_dir or new_run_dir(spark, "replay_change_log")
+    decided = _store_change(Booking(spark, tables_dir, changes_before), replay.replay_change_log, run)
+    return decided.select("request_id", "page", "action", "status", "reason")
 
 
 def create_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:

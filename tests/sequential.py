@@ -297,6 +297,100 @@ def delete_trips(d, reqs):
     return out
 
 
+def replay(d, reqs):
+    """All pages together: the status of every request, and the tables after the last one."""
+    sailors = [(r["email"], r["firstname"], r["surname"]) for r in rows(d, "sailors")]
+    grades = [(r["email"], r["grade"]) for r in rows(d, "sailor_grades")]
+    certified = {r["sailor"] for r in rows(d, "certificates")}
+    boats = {(r["country"], r["cni"]) for r in rows(d, "boats")}
+    places = {(r["latitude"], r["longitude"]) for r in rows(d, "locations")}
+    booked = {(r["start_date"], r["end_date"], r["country"], r["cni"]): r["responsible"] for r in rows(d, "reservations")}
+    crew = [((r["start_date"], r["end_date"], r["boat_country"], r["cni"]), r["sailor"]) for r in rows(d, "authorisations")]
+    trips = [
+        ((r["reservation_start_date"], r["reservation_end_date"], r["boat_country"], r["cni"]), r["takeoff"], r["arrival"], r["skipper"])
+        for r in rows(d, "trips")
+    ]
+    out = {}
+
+    def apply(r):
+        nonlocal sailors, grades, crew, trips
+        page, action, key = r["page"], r["action"], r["rk"]
+        if r["problem"]:
+            return "err"
+        if page == "sailors":
+            known = any(s[0] == r["email"] for s in sailors)
+            if action == "create":
+                if known or len(r["email"]) > 100 or len(r["firstname"]) > 60 or len(r["surname"]) > 60:
+                    return "err"
+                sailors.append((r["email"], r["firstname"], r["surname"]))
+                grades.append((r["email"], r["stype"]))
+                return "ok"
+            if not known:
+                return "warn"
+            used = r["email"] in certified or r["email"] in booked.values()
+            if used or any(s == r["email"] for _, s in crew) or any(t[3] == r["email"] for t in trips):
+                return "err"
+            sailors = [s for s in sailors if s[0] != r["email"]]
+            grades = [g for g in grades if g[0] != r["email"]]
+            return "ok"
+        if page == "reservations" and action == "create":
+            key = (date(r["start_date"]), date(r["end_date"]), *r["_boat"])
+            senior = (r["responsible"], "senior") in grades and len(r["responsible"]) <= 50
+            if key[0] > key[1] or key in booked or key[2:] not in boats or not senior:
+                return "err"
+            booked[key] = r["responsible"]
+            if (key, r["responsible"]) not in crew:
+                crew.append((key, r["responsible"]))
+            return "ok"
+        if page == "reservations":
+            if key not in booked:
+                return "warn"
+            del booked[key]
+            crew = [c for c in crew if c[0] != key]
+            trips = [t for t in trips if t[0] != key]
+            return "ok"
+        members = {s for k, s in crew if k == key}
+        if page == "authorised" and action == "add":
+            known = any(s[0] == r["sailor"] for s in sailors)
+            if key not in booked or not known or len(r["sailor"]) > 50 or r["sailor"] in members:
+                return "err"
+            crew.append((key, r["sailor"]))
+            return "ok"
+        if page == "authorised":
+            if r["sailor"] == booked.get(key) or len(members) <= 1:
+                return "err"
+            if r["sailor"] not in members:
+                return "warn"
+            crew = [c for c in crew if c != (key, r["sailor"])]
+            return "ok"
+        takeoff = date(r["takeoff"])
+        if action == "delete":
+            if not any(t[:2] == (key, takeoff) for t in trips):
+                return "warn"
+            trips = [t for t in trips if t[:2] != (key, takeoff)]
+            return "ok"
+        arrival = date(r["arrival"])
+        ends = [(number(r[e][0], 100), number(r[e][1], 1000)) for e in ("_from", "_to")]
+        clash = any(t[0] == key and (t[1] == takeoff or (takeoff < t[2] and t[1] < arrival)) for t in trips)
+        if clash or takeoff > arrival or ends[0] == ends[1] or not places.issuperset(ends) or len(r["insurance"]) > 50:
+            return "err"
+        if r["skipper"] not in members or key not in booked or takeoff < key[0]:
+            return "err"
+        trips.append((key, takeoff, arrival, r["skipper"]))
+        return "ok"
+
+    for r in reqs:
+        out[r["request_id"]] = apply(r)
+    tables = {
+        "sailors": sailors,
+        "sailor_grades": grades,
+        "reservations": [(*k, who) for k, who in booked.items()],
+        "authorisations": [(*k, who) for k, who in crew],
+        "trips": [(t, a, who, *k) for k, t, a, who in trips],
+    }
+    return out, {name: set(found) for name, found in tables.items()}
+
+
 OPS = {
     "create_sailors": create_sailors,
     "delete_sailors": delete_sailors,
