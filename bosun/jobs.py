@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.plans import analytics, audit, changes, listings, replay, reports, requests, routes, rules, view
-from bosun.sources import consistency, intervals, loading
+from bosun.sources import compaction, consistency, intervals, loading
 from bosun.sources.tables import (
     Booking,
     commit_change,
@@ -352,6 +352,22 @@ def replay_change_log(
     return decided.select("request_id", "page", "action", "status", "reason")
 
 
+def compact_changes(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: Sequence[str] | None = None
+) -> DataFrame:
+    """Fold change batches into new tables under ``out_dir``; return how many rows each table lost and gained.
+
+    Without ``batches``, the form log is replayed into one first.  Read the
+    result with ``Booking(spark, tables_dir, folded=out_dir)``.
+    """
+    run = out_dir or new_run_dir(spark, "compact_changes")
+    if batches is None:
+        batches = [new_run_dir(spark, "replay_change_log")]
+        replay_change_log(spark, tables_dir, batches[0])
+    after = compaction.fold_changes(Booking(spark, tables_dir, batches), run)
+    return compaction.compare_tables(Booking(spark, tables_dir), after)
+
+
 def create_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_change(spark, tables_dir, "create_sailors")
 

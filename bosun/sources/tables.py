@@ -14,8 +14,10 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bosun.model import TABLES
 
@@ -30,14 +32,22 @@ def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].schema).parquet(path)
 
 
+REMOVED, ADDED, COMMIT = "removed", "added", "committed"
+
+# The keys of the rows that a change batch removes from a table, and the rows it adds.
+Delta = tuple[DataFrame | None, DataFrame | None]
+
+
 class Booking:
     """The booking tables of one folder, read on first use.
 
     Attribute access (``db.trips``) or indexing (``db["trips"]``) returns a
     DataFrame.  Tables can be replaced by given DataFrames.  ``changes`` names
     the folders of change batches to apply on top, in order; a batch that was
-    not committed is ignored.  Without a stored ``date_interval`` table, it
-    holds the periods of the stored reservations.
+    not committed is ignored.  ``folded`` names a folder of tables with earlier
+    batches folded in, which are read instead of those in ``tables_dir``.
+    Without a stored ``date_interval`` table, it holds the periods of the
+    stored reservations.
     """
 
     def __init__(
@@ -45,23 +55,25 @@ class Booking:
         spark: SparkSession,
         tables_dir: str | None = None,
         changes: Sequence[str] = (),
+        folded: str | None = None,
         **tables: DataFrame,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.changes = [c for c in changes if is_committed(spark, c)]
+        self.folded = folded if folded and is_committed(spark, folded) else None
         self._tables: dict[str, DataFrame] = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            table = self._stored(name)
-            for change in self.changes:
-                parts = {kind: f"{change}/{kind}/{name}" for kind in (REMOVED, ADDED)}
-                parts = {k: self.spark.read.parquet(p) for k, p in parts.items() if path_exists(self.spark, p)}
-                table = apply_delta(table, parts.get(REMOVED), parts.get(ADDED))
-            self._tables[name] = table
+            self._tables[name] = apply_deltas(self._stored(name), [self._delta(c, name) for c in self.changes])
         return self._tables[name]
 
+    def _delta(self, change: str, name: str) -> Delta:
+        parts = [f"{change}/{kind}/{name}" for kind in (REMOVED, ADDED)]
+        removed, added = [self.spark.read.parquet(p) if path_exists(self.spark, p) else None for p in parts]
+        return removed, added
+
     def _stored(self, name: str) -> DataFrame:
         if name == "date_interval" and not self.has(name):
             reservations = self._tables.get("reservations")
@@ -72,7 +84,9 @@ class Booking:
         return scan_table(self.spark, self.path_of(name), name)
 
     def path_of(self, name: str) -> str:
-        """``<tables_dir>/<name>.parquet``, or ``<tables_dir>/<name>`` when only that exists."""
+        """``<tables_dir>/<name>.parquet``, or ``<tables_dir>/<name>`` when only that exists; first in ``folded``."""
+        if self.folded and path_exists(self.spark, table_path(self.folded, name)):
+            return table_path(self.folded, name)
         path = table_path(self.tables_dir, name)
         plain = f"{self.tables_dir.rstrip('/')}/{name}"
         if not path_exists(self.spark, path) and path_exists(self.spark, plain):
@@ -93,10 +107,9 @@ class Booking:
     def replace(self, **tables: DataFrame) -> "Booking":
         merged = dict(self._tables)
         merged.update(tables)
-        return Booking(self.spark, self.tables_dir, self.changes, **merged)
+        return Booking(self.spark, self.tables_dir, self.changes, self.folded, **merged)
 
 
-REMOVED, ADDED, COMMIT = "removed", "added", "committed"
 
 
 def apply_delta(table: DataFrame, removed: DataFrame | None, added: DataFrame | None) -> DataFrame:
@@ -106,6 +119,30 @@ def apply_delta(table: DataFrame, removed: DataFrame | None, added: DataFrame |
     return table if added is None else table.unionByName(added)
 
 
+def apply_deltas(table: DataFrame, deltas: Sequence[Delta]) -> DataFrame:
+    """``table`` with the change batches ``deltas`` applied in order.
+
+    A row counts unless a later batch removes its key, or the same batch does
+    and the row was there before.  So only the last removal of each key
+    matters, and all batches together take one join (one for each set of
+    columns that removals go by), however many there are.
+    """
+    if len(deltas) < 2:
+        return apply_delta(table, *deltas[0]) if deltas else table
+    columns = table.columns
+    table = table.withColumn("_batch", F.lit(0))
+    removals: dict[tuple[str, ...], list[DataFrame]] = {}
+    for batch, (removed, added) in enumerate(deltas, 1):
+        if added is not None:
+            table = table.unionByName(added.withColumn("_batch", F.lit(batch)))
+        if removed is not None:
+            removals.setdefault(tuple(sorted(removed.columns)), []).append(removed.withColumn("_gone", F.lit(batch)))
+    for keys, parts in removals.items():
+        last = reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(F.max("_gone").alias("_gone"))
+        table = table.join(last, list(keys), "left").filter("_gone is null or _batch >= _gone").drop("_gone")
+    return table.select(*columns)
+
+
 def commit_change(removed: dict[str, DataFrame], added: dict[str, DataFrame], folder: str) -> None:
     """Write the rows a batch removes and adds, table by table, and a commit record when all are stored.
 
@@ -113,7 +150,11 @@ def commit_change(removed: dict[str, DataFrame], added: dict[str, DataFrame], fo
     committed batches, so one that stops half way has changed nothing.
     """
     parts = [(f"{folder}/{REMOVED}/{n}", df) for n, df in removed.items()]
-    parts += [(f"{folder}/{ADDED}/{n}", df) for n, df in added.items()]
+    commit_tables(parts + [(f"{folder}/{ADDED}/{n}", df) for n, df in added.items()], folder)
+
+
+def commit_tables(parts: Sequence[tuple[str, DataFrame]], folder: str) -> None:
+    """Write every (path, table), and then a record that marks ``folder`` as complete."""
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(lambda part: write_table(part[1], part[0]), parts))
     spark = parts[0][1].sparkSession
@@ -252,7 +293,9 @@ __all__ = [
     "Booking",
     "append_rows",
     "apply_delta",
+    "apply_deltas",
     "commit_change",
+    "commit_tables",
     "cut_lineage",
     "intermediate_tables",
     "new_run_dir",
