@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -152,3 +153,24 @@ def test_derivatives_link_back(spark):
         block = rest[: int(fields["Content-Length"])]
         assert block.decode() == row.block and warc.digest(block) == fields["WARC-Block-Digest"] == row.block_digest
         assert rest[len(block) :] == b"\r\n\r\n" and fields["WARC-Refers-To"] == row.refers_to
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert fields.get("WARC-Refers-To-Date") == ("2025-01-01T00:00:00Z" if row.response_key == 1 else None)
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a href='x", '<a href=">" ', "<p", "<!-", "<a '><b \">", "</title <title "])
+def test_broken_pages_take_no_longer(broken):
+    """A page of 1 MB with tags and quotes that never close, with and without an end after them."""
+    page = broken * (1_000_000 // len(broken))
+    start = time.process_time()
+    for end in ("", ">", "'", '">'):
+        warc.read_page(page + end)
+    assert time.process_time() - start < 4 * 5
+
+
+def test_pages_are_read_by_their_tags():
+    read = warc.read_page
+    assert read("a < b <3 <b>c</b> &amp;lt;") == (None, [], "a < b <3 c &lt;")
+    assert read("<a title='href=no' href=yes>x</a><a>y</a><a HREF = \"z z\">").links == ["yes", "z z"]
+    assert read("one<!-- two -->three<script>four").text == "one three"
+    assert read("x <a href=\"open>y</a> z") == (None, ['"open'], "x y z")
+    assert read("<TITLE>T<br>2</TITLE>one <b two") == ("T<br>2", [], "T\n2\none <b two")
