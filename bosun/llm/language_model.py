@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.llm.batches import arrow_schema, map_rows, rows_of
@@ -34,7 +34,7 @@ MIN_SHARE = 1 / 4000
 CLASSES = 48
 EXCHANGE_ROUNDS = 8
 SMOOTHING = 5.0
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 22
 END = 1  # code of the end of a text
 BANDS = 64  # symbols of rarer words, by the size of their count
 UNSEEN = CLASSES  # class of words without a training count
@@ -55,7 +55,10 @@ def is_held_out(doc_id: int | None) -> bool:
 
 
 def _read_chunks(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Cut texts into chunks: one row for each text with its words as places in the chunk's word list, and the list."""
+    """Cut texts into chunks: one row for each text with its words as places in the chunk's word list, and the list.
+
+    The list begins with the words that training texts use most, so most places are small and take little room.
+    """
     chunk = TaskContext.get().partitionId() << 32
     held, words = [], 0
     for doc, text in rows:
@@ -74,6 +77,8 @@ def _chunk(held, chunk, schema):
     lengths = [len(c) for *_, c in held]
     trains = np.repeat([not out for _, out, _ in held], lengths)
     counts = np.bincount(places[trains], minlength=len(codes))
+    order = _listed(codes, counts)
+    codes, counts, places = codes[order], counts[order], np.argsort(order)[places]
     ends = np.cumsum(lengths)
     streams = [places[e - n : e].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for e, n in zip(ends, lengths)]
     for start in range(0, len(held), 1000):
@@ -152,24 +157,16 @@ def score_texts(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     read = documents.mapInArrow(lambda batches: _read_chunks(rows_of(batches), schema), READ)
     read = cut_lineage(read, "chunks")
-    every_chunk = Window.partitionBy("code")
-    words = cut_lineage(
-        read.filter("kind = 'word'").select(
-            "chunk",
-            "code",
-            F.sum("n").over(every_chunk).alias("count"),
-            (F.min("chunk").over(every_chunk) == F.col("chunk")).alias("is_first"),
-        ),
-        "counts",
-    )
-    once = words.filter("is_first and count > 0")
+    words = read.filter("kind = 'word'").select("chunk", "code", "n")
+    once = cut_lineage(words.groupBy("code").agg(F.sum("n").alias("count")).filter("count > 0"), "totals")
     tokens, distinct, single = once.agg(F.sum("count"), F.count("code"), F.count_if(F.col("count") == 1)).first()
     tokens = tokens or 0
     common = once.filter(F.col("count") >= max(1, tokens * MIN_SHARE)).select("code").collect()
     common = np.sort(np.array([r.code for r in common], dtype=np.int64))
 
     texts = read.filter("kind = 'text'").select("chunk", "doc_id", "held_out", "places").groupBy("chunk")
-    counted = words.select("chunk", "code", "count")
+    counted = words.join(once, "code", "left").select("chunk", "code", "n", F.coalesce("count", F.lit(0)).alias("count"))
+    counted = cut_lineage(counted, "counts")
     size = len(common) + BANDS
     pair_schema, context_schema, assigned_schema, named_schema = map(arrow_schema, (PAIRS, CONTEXTS, ASSIGNED, NAMED))
 
@@ -198,7 +195,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         classes = np.where(own < 0, label[_symbols(codes, counts, common)], own)
         return _name_words(texts, counts, np.where(counts > 0, classes, UNSEEN), named_schema)
 
-    classed = counted.join(rare, "code", "left").select("chunk", "code", "count", F.coalesce("class", F.lit(-1)).alias("class"))
+    classed = counted.join(rare, "code", "left").select("chunk", "code", "n", "count", F.coalesce("class", F.lit(-1)).alias("class"))
     named = cut_lineage(texts.cogroup(classed.groupBy("chunk")).applyInArrow(name_words, NAMED), "classes")
     pairs = map_rows(named.filter("not held_out").select("classes"), _count_moves, PAIRS)
     model = ClassModel(_add_up(pairs, CLASSES + 1), tokens, single)
@@ -212,9 +209,14 @@ def score_texts(documents: DataFrame) -> DataFrame:
     return map_rows(named, score, SCORES)
 
 
+def _listed(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The order of a chunk's word list: by falling count in its training texts."""
+    return np.lexsort((codes, -counts))
+
+
 def _word_list(words: pa.Table, *columns: str) -> list[np.ndarray]:
     """Columns of a chunk's words in the order that places refer to."""
-    order = np.argsort(words["code"].to_numpy().view(np.uint64))
+    order = _listed(words["code"].to_numpy().view(np.uint64), words["n"].to_numpy())
     return [words[c].to_numpy()[order] for c in columns]
 
 
