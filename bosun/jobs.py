@@ -420,3 +420,17 @@ def stream_trip_checks(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     query.awaitTermination()
     return trip_checks.read_findings(spark, f"{run}/findings")
+
+
+def stream_trip_overlaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the stream of overlapping trips over the trips table until caught up; return the pairs.
+
+    Re-running with the same ``out_dir`` resumes from its checkpoint.
+    """
+    run = out_dir or new_run_dir(spark, "stream_trip_overlaps")
+    query = trip_checks.start_trip_overlaps(
+        spark, _db(spark, tables_dir).path_of("trips"), f"{run}/pairs", f"{run}/checkpoint",
+        files_per_batch=STREAM_FILES_PER_BATCH,
+    )
+    query.awaitTermination()
+    return trip_checks.read_overlaps(spark, f"{run}/pairs")

@@ -1,12 +1,13 @@
-"""Single-row trip rules checked on a stream of arriving trips.
+"""Rules checked on a stream of arriving trips.
 
 New trip files are read with Structured Streaming; every trip that breaks a
-rule produces one finding per rule.  The findings go to an append-only
+single-row rule produces one finding per rule.  The findings go to an append-only
 Parquet table whose commit log, together with the query checkpoint, makes
 the sink exactly-once: a stopped query resumes where it left off, without
-losing or repeating rows.  The rules look at one row at a time, so the
+losing or repeating rows.  These rules look at one row at a time, so their
 stream keeps no state, and the result does not depend on how rows are split
 into micro-batches; repeated trips are collapsed when the findings are read.
+Overlapping trips are found by a second stream, which remembers what arrived.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.model import RK_TRIP, TABLES
+from bosun.operators import span_point_join
 from bosun.sources.tables import is_dir
 
 FINDING_SCHEMA = (
@@ -58,6 +60,12 @@ def start_trip_checks(
     arrive in).  With ``available_now`` the query processes what is there in
     one or more micro-batches and stops; otherwise it keeps running.
     """
+    trips = read_trips(spark, trips_path, files_per_batch)
+    return _write(findings(trips), out_path, checkpoint_path, available_now)
+
+
+def read_trips(spark: SparkSession, trips_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The trips table as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(TABLES["trips"].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -67,9 +75,12 @@ def start_trip_checks(
         folder, name = source.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         source = folder
+    return reader.parquet(source)
+
+
+def _write(rows: DataFrame, out_path: str, checkpoint_path: str, available_now: bool):
     writer = (
-        findings(reader.parquet(source))
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint_path)
@@ -83,6 +94,48 @@ def read_findings(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.schema(FINDING_SCHEMA).parquet(out_path).distinct()
 
 
+OVERLAP_SCHEMA = (
+    "reservation_start_date date, reservation_end_date date, boat_country string, cni string, "
+    "takeoff_a date, arrival_a date, takeoff_b date, arrival_b date"
+)
+
+
+def start_trip_overlaps(
+    spark: SparkSession,
+    trips_path: str,
+    out_path: str,
+    checkpoint_path: str,
+    files_per_batch: int | None = None,
+    keep_days: int | None = None,
+    available_now: bool = True,
+):
+    """Start a query that reports each pair of overlapping trips of a reservation once both have arrived.
+
+    The stream is joined with itself: every arriving trip meets those that
+    came before it, whatever the order.  Repeated trips are dropped first, so
+    a pair is written once.  Arrived trips are kept for later ones; with
+    ``keep_days`` only until a reservation that ends so many days later has
+    come up, after which trips of the ended reservation are no longer awaited.
+    """
+
+    def arrived() -> DataFrame:
+        trips = read_trips(spark, trips_path, files_per_batch).select(*RK_TRIP, "takeoff", "arrival")
+        if keep_days is not None:
+            trips = trips.withColumn("ends", F.to_timestamp("reservation_end_date")).withWatermark("ends", f"{keep_days} days")
+        return trips.dropDuplicates()
+
+    a, b = (arrived().withColumnsRenamed({c: f"{c}_{side}" for c in ("takeoff", "arrival")}) for side in "ab")
+    keys = [c for c in a.columns if c in b.columns]
+    pairs = span_point_join(a, b, keys, F.date_add("takeoff_a", 1), F.date_sub("arrival_a", 1), "takeoff_b")
+    columns = [*RK_TRIP, "takeoff_a", "arrival_a", "takeoff_b", "arrival_b"]
+    return _write(pairs.select(*columns), out_path, checkpoint_path, available_now)
+
+
+def read_overlaps(spark: SparkSession, out_path: str) -> DataFrame:
+    """The committed pairs of overlapping trips."""
+    return spark.read.schema(OVERLAP_SCHEMA).parquet(out_path)
+
+
 STREAM_TRIP_CHECKS_SQL = """
 SELECT DISTINCT * FROM (
   SELECT 'period_order' AS rule, reservation_start_date, reservation_end_date, boat_country, cni, takeoff, arrival
