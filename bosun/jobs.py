@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.plans import analytics, audit, changes, listings, replay, reports, requests, routes, rules, view
+from bosun.plans import audit_change as changed_audit
 from bosun.sources import compaction, consistency, intervals, loading
 from bosun.sources.tables import (
     Booking,
@@ -368,6 +369,21 @@ def compact_changes(
     return compaction.compare_tables(Booking(spark, tables_dir), after)
 
 
+def audit_change(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: Sequence[str] | None = None
+) -> DataFrame:
+    """Per check, how many violations change batches cause and mend; the rows are written under ``out_dir``.
+
+    Without ``batches``, the form log is replayed into one first.
+    """
+    run = out_dir or new_run_dir(spark, "audit_change")
+    if batches is None:
+        batches = [new_run_dir(spark, "replay_change_log")]
+        replay_change_log(spark, tables_dir, batches[0])
+    with intermediate_tables(spark):
+        return changed_audit.audit_change(Booking(spark, tables_dir), Booking(spark, tables_dir, batches), run)
+
+
 def create_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_change(spark, tables_dir, "create_sailors")
 

@@ -66,10 +66,11 @@ class Booking:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = apply_deltas(self._stored(name), [self._delta(c, name) for c in self.changes])
+            self._tables[name] = apply_deltas(self._stored(name), [self.delta(c, name) for c in self.changes])
         return self._tables[name]
 
-    def _delta(self, change: str, name: str) -> Delta:
+    def delta(self, change: str, name: str) -> Delta:
+        """The keys that the batch in folder ``change`` removes from table ``name``, and the rows it adds."""
         parts = [f"{change}/{kind}/{name}" for kind in (REMOVED, ADDED)]
         removed, added = [self.spark.read.parquet(p) if path_exists(self.spark, p) else None for p in parts]
         return removed, added
