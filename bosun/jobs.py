@@ -15,7 +15,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.plans import analytics, audit, changes, listings, replay, reports, requests, routes, rules, view
+from bosun.plans import (
+    analytics,
+    audit,
+    certificates,
+    changes,
+    fleet,
+    listings,
+    matching,
+    replay,
+    reports,
+    requests,
+    routes,
+    rules,
+    view,
+)
 from bosun.plans import audit_change as changed_audit
 from bosun.sources import compaction, consistency, intervals, loading
 from bosun.sources.tables import (
@@ -282,6 +296,26 @@ def audit_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.audit_routes(_db(spark, tables_dir))
 
 
+def certificate_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return certificates.certificate_in_force(_db(spark, tables_dir))
+
+
+def certificate_renewals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return certificates.certificate_renewals(_db(spark, tables_dir))
+
+
+def peak_fleet_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.peak_fleet_use(_db(spark, tables_dir))
+
+
+def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.location_clusters(_db(spark, tables_dir))
+
+
+def likely_same_sailors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.likely_same_sailors(_db(spark, tables_dir))
+
+
 def audit_integrity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every check's violations written under ``out_dir`` (a fresh folder by default); the summary."""
     return audit.audit_integrity(_db(spark, tables_dir), out_dir or new_run_dir(spark, "audit_integrity"))
