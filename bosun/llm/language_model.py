@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from bosun.llm.batches import arrow_schema, map_rows, rows_of
 from bosun.llm.hashing import hash_words
-from bosun.sources.tables import cut_lineage
+from bosun.sources.tables import cut_lineage, store_sorted
 
 MIN_SHARE = 1 / 4000
 CLASSES = 48
@@ -39,7 +39,7 @@ END = 1  # code of the end of a text
 BANDS = 64  # symbols of rarer words, by the size of their count
 UNSEEN = CLASSES  # class of words without a training count
 
-READ = "kind string, chunk long, doc_id long, held_out boolean, places binary, code long, n long"
+READ = "kind string, chunk long, doc_id long, held_out boolean, places binary, place long, code long, n long"
 PAIRS = "pair long, n long"
 CONTEXTS = "code long, contexts array<long>"
 ASSIGNED = "code long, class int"
@@ -77,20 +77,21 @@ def _chunk(held, chunk, schema):
     lengths = [len(c) for *_, c in held]
     trains = np.repeat([not out for _, out, _ in held], lengths)
     counts = np.bincount(places[trains], minlength=len(codes))
-    order = _listed(codes, counts)
+    order = np.argsort(-counts, kind="stable")
     codes, counts, places = codes[order], counts[order], np.argsort(order)[places]
     ends = np.cumsum(lengths)
-    streams = [places[e - n : e].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for e, n in zip(ends, lengths)]
+    streams = [_pack(places[e - n : e]) for e, n in zip(ends, lengths)]
     for start in range(0, len(held), 1000):
         part = held[start : start + 1000]
         yield _batch(schema, len(part), "text", chunk, [d for d, *_ in part], [o for _, o, _ in part], streams[start : start + 1000])
     for start in range(0, len(codes), 100_000):
         part = slice(start, start + 100_000)
-        yield _batch(schema, len(codes[part]), "word", chunk, code=codes[part].view(np.int64), n=counts[part])
+        place = np.arange(start, start + len(codes[part]))
+        yield _batch(schema, len(place), "word", chunk, place=place, code=codes[part].view(np.int64), n=counts[part])
 
 
-def _batch(schema, rows, kind, chunk, doc_id=None, held_out=None, places=None, code=None, n=None) -> pa.RecordBatch:
-    columns = [[kind] * rows, np.full(rows, chunk), doc_id, held_out, places, code, n]
+def _batch(schema, rows, kind, chunk, doc_id=None, held_out=None, places=None, place=None, code=None, n=None) -> pa.RecordBatch:
+    columns = [[kind] * rows, np.full(rows, chunk), doc_id, held_out, places, place, code, n]
     arrays = [pa.nulls(rows, f.type) if c is None else pa.array(c, f.type) for c, f in zip(columns, schema)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
@@ -156,17 +157,21 @@ def score_texts(documents: DataFrame) -> DataFrame:
     schema = arrow_schema(READ)
     documents = documents.select("doc_id", "text")
     read = documents.mapInArrow(lambda batches: _read_chunks(rows_of(batches), schema), READ)
-    read = cut_lineage(read, "chunks")
-    words = read.filter("kind = 'word'").select("chunk", "code", "n")
+    # stored by chunk, so that the texts stay where they are whenever a chunk meets its words
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    read = store_sorted(read, "chunk", buckets, "chunks")
+    words = read.filter("kind = 'word'").select("chunk", "place", "code", "n")
     once = cut_lineage(words.groupBy("code").agg(F.sum("n").alias("count")).filter("count > 0"), "totals")
     tokens, distinct, single = once.agg(F.sum("count"), F.count("code"), F.count_if(F.col("count") == 1)).first()
     tokens = tokens or 0
-    common = once.filter(F.col("count") >= max(1, tokens * MIN_SHARE)).select("code").collect()
+    least = max(1, tokens * MIN_SHARE)
+    common = once.filter(F.col("count") >= least).select("code").collect()
     common = np.sort(np.array([r.code for r in common], dtype=np.int64))
 
-    texts = read.filter("kind = 'text'").select("chunk", "doc_id", "held_out", "places").groupBy("chunk")
-    counted = words.join(once, "code", "left").select("chunk", "code", "n", F.coalesce("count", F.lit(0)).alias("count"))
+    texts = read.filter("kind = 'text'").select("chunk", "doc_id", "held_out", "places")
+    counted = words.join(once, "code", "left").select("chunk", "place", "code", F.coalesce("count", F.lit(0)).alias("count"))
     counted = cut_lineage(counted, "counts")
+    named_code = F.when(F.col("count") >= least, F.col("code")).otherwise(0).alias("code")  # only common words are told apart
     size = len(common) + BANDS
     pair_schema, context_schema, assigned_schema, named_schema = map(arrow_schema, (PAIRS, CONTEXTS, ASSIGNED, NAMED))
 
@@ -174,7 +179,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
         codes, counts = _word_list(words, "code", "count")
         return _count_pairs(_symbols(codes, counts, common)[_training_places(texts)], size, pair_schema)
 
-    bigrams = _add_up(texts.cogroup(counted.groupBy("chunk")).applyInArrow(count_symbols, PAIRS), size)
+    listed = counted.select("chunk", "place", "count", named_code)
+    bigrams = _add_up(texts.groupBy("chunk").cogroup(listed.groupBy("chunk")).applyInArrow(count_symbols, PAIRS), size)
     label = exchange_classes(bigrams)
     one_hot = np.eye(CLASSES + 1)[label]
     steps = ClassModel(one_hot.T @ bigrams @ one_hot, tokens, single).step[:CLASSES, :CLASSES]
@@ -187,7 +193,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _assign_classes(batches, np.vstack([steps, steps.T]), assigned_schema)
 
-    contexts = texts.cogroup(counted.groupBy("chunk")).applyInArrow(count_contexts, CONTEXTS)
+    contexts = texts.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(count_contexts, CONTEXTS)
     rare = contexts.repartition("code").sortWithinPartitions("code").mapInArrow(assign, ASSIGNED)
 
     def name_words(texts: pa.Table, words: pa.Table) -> pa.Table:
@@ -195,8 +201,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
         classes = np.where(own < 0, label[_symbols(codes, counts, common)], own)
         return _name_words(texts, counts, np.where(counts > 0, classes, UNSEEN), named_schema)
 
-    classed = counted.join(rare, "code", "left").select("chunk", "code", "n", "count", F.coalesce("class", F.lit(-1)).alias("class"))
-    named = cut_lineage(texts.cogroup(classed.groupBy("chunk")).applyInArrow(name_words, NAMED), "classes")
+    classed = counted.join(rare, "code", "left").select("chunk", "place", "count", named_code, F.coalesce("class", F.lit(-1)).alias("class"))
+    named = cut_lineage(texts.groupBy("chunk").cogroup(classed.groupBy("chunk")).applyInArrow(name_words, NAMED), "classes")
     pairs = map_rows(named.filter("not held_out").select("classes"), _count_moves, PAIRS)
     model = ClassModel(_add_up(pairs, CLASSES + 1), tokens, single)
     offset = np.log10(tokens + 0.1 * (distinct + 1))
@@ -209,25 +215,26 @@ def score_texts(documents: DataFrame) -> DataFrame:
     return map_rows(named, score, SCORES)
 
 
-def _listed(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The order of a chunk's word list: by falling count in its training texts."""
-    return np.lexsort((codes, -counts))
-
-
 def _word_list(words: pa.Table, *columns: str) -> list[np.ndarray]:
     """Columns of a chunk's words in the order that places refer to."""
-    order = _listed(words["code"].to_numpy().view(np.uint64), words["n"].to_numpy())
+    order = np.argsort(words["place"].to_numpy())
     return [words[c].to_numpy()[order] for c in columns]
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """Places as planes of equal bytes, of which the higher ones are nearly empty, compressed for the shuffles ahead."""
+    return zlib.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
 def _places(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def _training_places(texts: pa.Table) -> np.ndarray:
     """The training texts of a chunk, one after the other; as each closes with an end, each also begins after one."""
     kept = texts.filter(pc.invert(texts["held_out"]))["places"].to_pylist()
-    return np.concatenate([_places(p) for p in kept]) if kept else np.empty(0, dtype="<u4")
+    return np.concatenate([np.empty(0, dtype="<u4"), *map(_places, kept)])
 
 
 def _symbols(codes: np.ndarray, counts: np.ndarray, common: np.ndarray) -> np.ndarray:
