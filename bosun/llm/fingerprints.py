@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bosun.llm.batches import map_rows
-from bosun.llm.hashing import constants, hash_shingles, hash_words
+from bosun.llm.hashing import constants
+from bosun.llm.links import Bands, link_classes, shared_keys, shingles_of, sign_documents, verify
 from bosun.sources.tables import cut_lineage
 
-SHINGLE_WORDS = 5
 PERMUTATIONS = 128
 BAND_ROWS = 4
-MIN_SIMILARITY = 0.8
 _CHUNK = 512
 
 
@@ -46,10 +45,13 @@ def minima(shingles: np.ndarray, permutations: int, bits: int) -> np.ndarray:
     return (least * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
 
 
+def _signature(shingles: np.ndarray) -> bytes:
+    return minima(shingles, PERMUTATIONS, bits=8).astype(np.uint8).tobytes()
+
+
 def fingerprint(text: bytes | None) -> str:
     """The fingerprint of a text in hexadecimal; equal texts have equal ones, a missing text counts as empty."""
-    least = minima(hash_shingles(hash_words(text or b"").codes, SHINGLE_WORDS), PERMUTATIONS, bits=8)
-    return least.astype(np.uint8).tobytes().hex()
+    return _signature(shingles_of(text or b"")).hex()
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -80,45 +82,17 @@ def add_fingerprints(texts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
-    """Documents whose text is close to that of an earlier one: (doc_id, like_doc_id, similarity).
-
-    Equal fingerprints form a class, represented by its least doc_id.  Each
-    band of BAND_ROWS places of a representative's fingerprint is a join
-    key, and within a key every document meets the key's least document, so
-    a hot key gives no more candidates than it has documents.  Candidates
-    are verified by the exact Jaccard similarity of their shingles.  Rows
-    without doc_id and texts without words match nothing; rows that repeat a
-    doc_id count once.
+    """The near copies of every document: (doc_id, class_id, n_links, text_id).
+
+    Texts meet where their fingerprints share a band of BAND_ROWS places, and
+    are verified by the exact Jaccard similarity of their shingles.
+    ``n_links`` counts the other documents at a similarity of 0.8 or more,
+    copies included; ``class_id`` is the least doc_id reached over such links,
+    ``text_id`` the least with exactly the same text.  Rows without doc_id are
+    left out, texts without words match equal texts only, and rows that repeat
+    a doc_id count once.
     """
-    documents = documents.select("doc_id", "text").filter("doc_id is not null").dropDuplicates(["doc_id"])
-    prints = cut_lineage(add_fingerprints(documents, {"text": "fingerprint"}), "fingerprints")
-    prints = prints.filter(F.col("fingerprint") != fingerprint(None))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_ROWS - 1)),
-        lambda i: F.struct(
-            i.alias("band"), F.substring("fingerprint", i * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS)).alias("part")
-        ),
-    )
-    keys = first.select("first_id", F.inline(bands))
-    heads = keys.groupBy("band", "part").agg(F.min("first_id").alias("head_id"))
-    candidates = keys.join(heads, ["band", "part"]).filter("first_id > head_id").select("first_id", "head_id")
-    copies = prints.join(first, "fingerprint").filter("doc_id > first_id").select("doc_id", "first_id")
-    pairs = (
-        candidates.union(copies)
-        .toDF("doc_id", "like_doc_id")
-        .distinct()
-        .join(documents.select("doc_id", F.col("text").alias("text")), "doc_id")
-        .join(documents.select(F.col("doc_id").alias("like_doc_id"), F.col("text").alias("like_text")), "like_doc_id")
-        .select("doc_id", "like_doc_id", "text", "like_text")
-    )
-    return map_rows(pairs, _close_pairs, "doc_id long, like_doc_id long, similarity double")
-
-
-def _close_pairs(pairs):
-    for doc, like, *texts in pairs:
-        a, b = (hash_shingles(hash_words(t).codes, SHINGLE_WORDS) for t in texts)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        similarity = both / (len(a) + len(b) - both)
-        if similarity >= MIN_SIMILARITY:
-            yield doc, like, similarity
+    corpus = sign_documents(documents, _signature)
+    bands = Bands(PERMUTATIONS // BAND_ROWS, BAND_ROWS)
+    keys = cut_lineage(shared_keys(corpus.texts, bands, BAND_ROWS), "keys")
+    return link_classes(corpus, verify(corpus, keys, bands, BAND_ROWS))

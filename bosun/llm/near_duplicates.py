@@ -1,55 +1,53 @@
 """Similarity join of documents on word n-grams: every text with all others of Jaccard similarity 0.8 or more.
 
-Candidates come from MinHash LSH in fixed bands.  A text has TREES labels, each
-a sequence of shingle minima, and two texts meet when the same label begins
-alike in both.  How much of it must match follows from the least similarity and
-the target recall alone.  Texts that meet, directly or through others, form a
-candidate group.
-
-Within a candidate group every pair is verified on its exact shingle sets.  A
-large group is cut into blocks and each pair of blocks is one unit of work,
-which returns a count of links for each text, never the pairs themselves.
+Candidates come from a MinHash LSH forest.  A text has one label in each of
+TREES prefix tries, a sequence of shingle minima.  The whole label is matched
+first, which finds close pairs and few others.  The similarities of the pairs
+found tell how many links a shorter prefix would add, and the match is shortened
+until the target recall is expected.  All candidates are verified on their exact
+shingle sets, trie node by trie node.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm.batches import map_groups, map_rows
 from bosun.llm.fingerprints import minima
-from bosun.llm.hashing import hash_shingles, hash_words
-from bosun.operators.components import connected_components
+from bosun.llm.links import MIN_SIMILARITY, SIMILARITY_STEPS, Bands, link_classes, shared_keys, sign_documents, verify
 from bosun.sources.tables import cut_lineage
 
-SHINGLE_WORDS = 5
-MIN_SIMILARITY = 0.8
-TARGET_RECALL = 0.999
+TARGET_RECALL = 0.9995
 TREES = 20
 LABEL_LENGTH = 6
-BLOCK_SHINGLES = 40_000
+MINIMUM_BYTES = 2
+FOREST = Bands(TREES, LABEL_LENGTH * MINIMUM_BYTES)
 
-VERIFIED = "doc_id long, links long, root long"
 
+def matched_prefix(found: list[int], target: float = TARGET_RECALL) -> int:
+    """The longest label prefix expected to find ``target`` of all links, given those ``found`` by whole labels.
 
-def matched_prefix(similarity: float = MIN_SIMILARITY, target: float = TARGET_RECALL) -> int:
-    """The longest label prefix that still finds a pair of ``similarity`` in some tree with ``target`` probability."""
+    ``found`` counts them by steps of similarity.  Each stands for as many
+    links as whole labels find one of.  One link at the least similarity is
+    taken for granted, so that a corpus in which nothing was found is
+    searched as if its links were hard to find.
+    """
+    similarity = MIN_SIMILARITY + (1 - MIN_SIMILARITY) * np.arange(SIMILARITY_STEPS) / SIMILARITY_STEPS
+
+    def chance(length: int) -> np.ndarray:
+        return 1 - (1 - similarity**length) ** TREES
+
+    there = np.array(found) / chance(LABEL_LENGTH)
+    there[0] += 1
     length = LABEL_LENGTH
-    while length > 1 and 1 - (1 - similarity**length) ** TREES < target:
+    while length > 1 and (there * chance(length)).sum() < target * there.sum():
         length -= 1
     return length
 
 
-def _sign(rows):
-    for doc, digest, text in rows:
-        shingles = hash_shingles(hash_words(text).codes, SHINGLE_WORDS)
-        labels = []
-        if len(shingles):
-            least = minima(shingles, TREES * LABEL_LENGTH, bits=16).astype(np.uint16)
-            labels = [x.tobytes() for x in least.reshape(TREES, LABEL_LENGTH)]
-        yield doc, digest, len(shingles), labels
+def _label(shingles: np.ndarray) -> bytes:
+    return minima(shingles, TREES * LABEL_LENGTH, bits=8 * MINIMUM_BYTES).astype(np.uint16).tobytes()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -62,98 +60,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     equal texts only.  A doc_id that repeats is one document and counts with
     one of its texts; rows without doc_id are left out.
     """
-    text = F.coalesce("text", F.lit(""))
-    documents = documents.filter("doc_id is not null").select(
-        "doc_id", F.unhex(F.md5(text)).alias("digest"), text.alias("text")
-    )
-    signed = map_rows(documents, _sign, "doc_id long, digest binary, size int, labels array<binary>")
-    signed = cut_lineage(signed, "signatures")
-    one_each = signed.groupBy("doc_id").agg(F.min(F.struct("digest", "size")).alias("t")).select("doc_id", "t.*")
-    texts = one_each.groupBy("digest").agg(
-        F.min("doc_id").alias("text_id"), F.count("doc_id").alias("copies"), F.first("size").alias("size")
-    )
-    texts = cut_lineage(texts, "texts")
-
-    keys = signed.select("digest", F.posexplode("labels").alias("tree", "label"))
-    keys = keys.withColumn("prefix", F.substring("label", 1, 2 * matched_prefix()))
-    keys = texts.select("digest", "text_id").join(keys, "digest").select("text_id", "tree", "prefix").distinct()
-    heads = keys.groupBy("tree", "prefix").agg(F.min("text_id").alias("head"), F.count("text_id").alias("n"))
-    shared = keys.join(heads.filter("n > 1"), ["tree", "prefix"]).select("text_id", "head")
-    groups = connected_components(shared).withColumnRenamed("node", "text_id").join(texts, "text_id")
-
-    verified = cut_lineage(_verify(groups, documents), "verified")
-    classes = connected_components(verified.select("doc_id", "root")).toDF("text_id", "class_id")
-    links = verified.groupBy("doc_id").agg(F.sum("links").alias("links")).withColumnRenamed("doc_id", "text_id")
-    found = texts.join(classes.join(links, "text_id"), "text_id", "left")
-    return one_each.join(found.drop("size"), "digest").select(
-        "doc_id",
-        F.coalesce("class_id", "text_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        "text_id",
-    )
-
-
-def _verify(groups: DataFrame, documents: DataFrame) -> DataFrame:
-    """Count the links of every text of a candidate group, one pair of blocks at a time."""
-    blocks = groups.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
-    dealt = (
-        members.join(documents.withColumnRenamed("doc_id", "text_id"), ["text_id", "digest"])
-        .dropDuplicates(["text_id"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "component",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "block",
-            "text_id",
-            "copies",
-            "text",
-        )
-    )
-
-    def run(table: pa.Table):
-        table = table.combine_chunks()
-        ids, copies, block = (table[c].to_numpy() for c in ("text_id", "copies", "block"))
-        sets = [hash_shingles(hash_words(t.as_buffer().to_pybytes()).codes, SHINGLE_WORDS) for t in table["text"]]
-        split = table["low"][0].as_py() != table["high"][0].as_py()
-        links, roots = count_links(ids, copies, sets, block if split else None)
-        return zip(ids.tolist(), links.tolist(), roots.tolist())
-
-    return map_groups(dealt, ["component", "low", "high"], run, VERIFIED)
-
-
-def count_links(ids, copies, sets, block=None) -> tuple[np.ndarray, np.ndarray]:
-    """For every set, the copies of the sets close to it, and the least id reached over close sets.
-
-    With ``block``, only pairs of different blocks are compared.
-    """
-    sizes = np.array([len(s) for s in sets])
-    _, codes, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = seen[codes] > 1  # a shingle of one text only is in no intersection
-    ends = np.cumsum(np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64))
-    codes, marked = codes[shared], np.zeros(len(seen), dtype=bool)
-    owner = np.repeat(np.arange(len(sets)), np.diff(ends, prepend=0))
-    links, label = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
-    for i in range(len(sets) - 1):
-        own = codes[ends[i - 1] if i else 0 : ends[i]]
-        marked[own] = True
-        both = np.bincount(owner[ends[i] :][marked[codes[ends[i] :]]], minlength=len(sets))
-        marked[own] = False
-        close = both >= MIN_SIMILARITY * (sizes[i] + sizes - both) - 1e-9
-        close[: i + 1] = False
-        if block is not None:
-            close &= block != block[i]
-        close = np.flatnonzero(close)
-        if len(close):
-            links[i] += copies[close].sum()
-            links[close] += copies[i]
-            met = np.unique(label[np.append(close, i)])
-            if len(met) > 1:
-                label[np.isin(label, met)] = met[0]
-    least = np.full(len(sets), np.iinfo(np.int64).max)
-    np.minimum.at(least, label, ids)
-    return links, least[label]
+    corpus = sign_documents(documents, _label)
+    whole = FOREST.width
+    keys = cut_lineage(shared_keys(corpus.texts, FOREST, whole), "keys")
+    verified = verify(corpus, keys, FOREST, whole)
+    steps = verified.agg(*[F.coalesce(F.sum(F.col("steps")[i]), F.lit(0)) for i in range(SIMILARITY_STEPS)]).first()
+    prefix = MINIMUM_BYTES * matched_prefix(list(steps))
+    if prefix < whole:
+        more = shared_keys(corpus.texts, FOREST, prefix).join(keys, ["n", "members"], "left_anti")
+        verified = verified.union(verify(corpus, cut_lineage(more, "keys"), FOREST, prefix, judged=whole))
+    return link_classes(corpus, verified)
 
 
 def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +78,9 @@ def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that are near duplicates of one with a smaller doc_id; rows without doc_id stay."""
+    """``documents`` with the least doc_id of each class of near duplicates only; rows without doc_id stay.
+
+    A class holds all documents that are linked directly or through others.
+    """
     spare = near_duplicates(documents).filter("doc_id <> class_id").select("doc_id")
     return documents.join(cut_lineage(spare, "spare"), "doc_id", "left_anti").select(*documents.columns)

@@ -1,11 +1,13 @@
 """Near duplicates, fingerprints and repeated passages against plain comparisons of all texts."""
 
+import random
 import re
 
 import pytest
 
-from bosun.llm import fingerprints, near_duplicates, repeats
+from bosun.llm import fingerprints, links, near_duplicates, repeats
 from bosun.operators.components import connected_components
+from tests.llm.conftest import prose
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -20,17 +22,46 @@ def similar(a, b):
     return (a or "") == (b or "") or bool(one) and len(one & other) >= 0.8 * len(one | other)
 
 
+@pytest.mark.parametrize("find", [near_duplicates.near_duplicates, fingerprints.near_copies])
 @pytest.mark.parametrize("block", [200_000, 150])
-def test_links_equal_all_pairs(documents, texts, block, monkeypatch):
+def test_links_equal_all_pairs(documents, texts, nothing, find, block, monkeypatch):
     """Also when a group is cut into blocks."""
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
-    found = {r.doc_id: r for r in near_duplicates.near_duplicates(documents).collect()}
+    monkeypatch.setattr(links, "BLOCK_SHINGLES", block)
+    found = {r.doc_id: r for r in find(documents).collect()}
+    assert find(nothing).count() == 0
     assert set(found) == set(texts)
     for doc, text in texts.items():
         assert found[doc].n_links == sum(similar(text, t) for d, t in texts.items() if d != doc), doc
     assert {found[d].class_id for d in (3, 4, 5, 6, 18)} == {3} and found[8].class_id == 8
 
 
+@pytest.mark.parametrize("find", [near_duplicates.near_duplicates, fingerprints.near_copies])
+def test_large_family_on_one_template(spark, find, monkeypatch):
+    """Texts that share a template meet through each other, but only some are close enough."""
+    monkeypatch.setattr(links, "BLOCK_SHINGLES", 2000)
+    template, pick = prose(20, 100).split(" "), random.Random(4)
+    family = {}
+    for i in range(240):
+        own = [*template, *prose(100 + i // 3, 14).split(" ")]  # three texts have each ending
+        own[pick.randrange(100)] = f"own{i}"
+        family[i] = " ".join(own)
+    rows = spark.createDataFrame(list(family.items()), "doc_id long, text string")
+    sets = {i: shingles(t) for i, t in family.items()}
+    close = {i: {j for j in sets if j != i and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])} for i in sets}
+    assert 0 < sum(map(len, close.values())) < 240 * 239 / 2
+    found = {r.doc_id: r.n_links for r in find(rows).collect()}
+    assert sum(found.values()) >= 0.999 * sum(map(len, close.values()))
+    assert all(found[i] <= len(close[i]) for i in close)
+
+
+def test_prefix_follows_the_links_found():
+    """Links that are easy to find leave whole labels in place, links near the threshold shorten them."""
+    easy, hard = [0] * 19 + [100_000], [100_000] + [0] * 19
+    assert near_duplicates.matched_prefix(easy) == near_duplicates.LABEL_LENGTH
+    assert near_duplicates.matched_prefix(hard) == near_duplicates.matched_prefix([0] * 20) == 5
+    assert near_duplicates.matched_prefix(hard, target=0.99999) < 5
+
+
 def test_one_of_each_group_stays(documents, nothing):
     kept = near_duplicates.keep_one_of_each(documents)
     assert kept.columns == documents.columns
@@ -54,8 +85,6 @@ def test_fingerprints_estimate_similarity(documents, texts):
         one, other = shingles(texts[a]), shingles(texts[b])
         truth = len(one & other) / len(one | other) if one | other else 1.0
         assert abs(likeness - truth) < 0.2, (a, b)
-    close = {(r.doc_id, r.like_doc_id) for r in fingerprints.near_copies(documents).collect()}
-    assert {(4, 3), (5, 3), (6, 3), (18, 3)} <= close and all(similar(texts[a], texts[b]) for a, b in close)
 
 
 @pytest.mark.parametrize("size", [1 << 19, 100])
