@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from bosun.llm.batches import map_rows
 from bosun.llm.hashing import constants
-from bosun.llm.links import Bands, link_classes, shared_keys, shingles_of, sign_documents, verify
-from bosun.sources.tables import cut_lineage
+from bosun.llm.links import Bands, find_candidates, link_classes, shared_keys, shingles_of, sign_documents, verify
 
 PERMUTATIONS = 128
 BAND_ROWS = 4
@@ -94,5 +93,5 @@ def near_copies(documents: DataFrame) -> DataFrame:
     """
     corpus = sign_documents(documents, _signature)
     bands = Bands(PERMUTATIONS // BAND_ROWS, BAND_ROWS)
-    keys = cut_lineage(shared_keys(corpus.texts, bands, BAND_ROWS), "keys")
-    return link_classes(corpus, verify(corpus, keys, bands, BAND_ROWS))
+    texts = find_candidates(corpus, bands, BAND_ROWS)
+    return link_classes(corpus, verify(texts, shared_keys(texts, bands, BAND_ROWS), bands, BAND_ROWS))

@@ -98,8 +98,21 @@ def _keys(texts: DataFrame, bands: Bands, length: int) -> DataFrame:
     return keys.select("text_id", "size", "band", F.substring("labels", F.col("band") * bands.width + 1, F.lit(length)).alias("prefix"))
 
 
-def verify(corpus: Corpus, keys: DataFrame, bands: Bands, length: int, judged: int | None = None) -> DataFrame:
-    """The links of texts that share one of ``keys``, prefixes of ``length`` bytes.
+def find_candidates(corpus: Corpus, bands: Bands, length: int) -> DataFrame:
+    """The texts that share the first ``length`` bytes of a label with another: the columns of ``texts``, and ``text``.
+
+    They are stored, so that whole texts are shuffled once, however often keys
+    are cut anew.  The join is always a merge join, which has one plan at every size.
+    """
+    shared = shared_keys(corpus.texts, bands, length).select("band", "prefix")
+    found = _keys(corpus.texts, bands, length).join(shared, ["band", "prefix"]).select("text_id").distinct()
+    texts = corpus.documents.withColumnRenamed("doc_id", "text_id")
+    found = corpus.texts.join(found, "text_id").hint("merge").join(texts, ["text_id", "digest"])
+    return cut_lineage(found.dropDuplicates(["text_id", "digest"]), "candidates")
+
+
+def verify(texts: DataFrame, keys: DataFrame, bands: Bands, length: int, judged: int | None = None) -> DataFrame:
+    """The links of the candidate ``texts`` that share one of ``keys``, prefixes of ``length`` bytes.
 
     One row for each text with links in a unit of work: their number, copies
     included, the least text_id reached over them, and how many linked texts
@@ -109,13 +122,12 @@ def verify(corpus: Corpus, keys: DataFrame, bands: Bands, length: int, judged: i
     """
     blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")
     keys = keys.select("band", "prefix", blocks.alias("blocks"))
-    places = _keys(corpus.texts, bands, length).join(keys, ["band", "prefix"]).groupBy("text_id")
+    places = _keys(texts, bands, length).join(keys, ["band", "prefix"]).groupBy("text_id")
     places = places.agg(F.collect_list(F.struct("band", "prefix", "blocks")).alias("places"))  # one for each band at most
-    texts = corpus.documents.withColumnRenamed("doc_id", "text_id")
-    texts = corpus.texts.join(places, "text_id").join(texts, ["text_id", "digest"]).dropDuplicates(["text_id", "digest"])
     own = F.pmod(F.xxhash64("text_id"), "blocks").cast("int")
     dealt = (
-        texts.select("text_id", "copies", "labels", "text", F.inline("places"))
+        texts.join(places, "text_id")
+        .select("text_id", "copies", "labels", "text", F.inline("places"))
         .withColumn("block", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

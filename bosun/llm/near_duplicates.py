@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.llm.fingerprints import minima
-from bosun.llm.links import MIN_SIMILARITY, SIMILARITY_STEPS, Bands, link_classes, shared_keys, sign_documents, verify
+from bosun.llm.links import (
+    MIN_SIMILARITY,
+    SIMILARITY_STEPS,
+    Bands,
+    find_candidates,
+    link_classes,
+    shared_keys,
+    sign_documents,
+    verify,
+)
 from bosun.sources.tables import cut_lineage
 
 TARGET_RECALL = 0.9995
@@ -62,13 +71,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     corpus = sign_documents(documents, _label)
     whole = FOREST.width
-    keys = cut_lineage(shared_keys(corpus.texts, FOREST, whole), "keys")
-    verified = verify(corpus, keys, FOREST, whole)
+    shortest = MINIMUM_BYTES * matched_prefix([0] * SIMILARITY_STEPS)  # no links found ask for more
+    texts = find_candidates(corpus, FOREST, shortest)
+    keys = cut_lineage(shared_keys(texts, FOREST, whole), "keys")
+    verified = verify(texts, keys, FOREST, whole)
     steps = verified.agg(*[F.coalesce(F.sum(F.col("steps")[i]), F.lit(0)) for i in range(SIMILARITY_STEPS)]).first()
     prefix = MINIMUM_BYTES * matched_prefix(list(steps))
     if prefix < whole:
-        more = shared_keys(corpus.texts, FOREST, prefix).join(keys, ["n", "members"], "left_anti")
-        verified = verified.union(verify(corpus, cut_lineage(more, "keys"), FOREST, prefix, judged=whole))
+        more = shared_keys(texts, FOREST, prefix).join(keys, ["n", "members"], "left_anti")
+        verified = verified.union(verify(texts, cut_lineage(more, "keys"), FOREST, prefix, judged=whole))
     return link_classes(corpus, verified)
 
 
