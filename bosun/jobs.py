@@ -304,6 +304,10 @@ def certificate_renewals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return certificates.certificate_renewals(_db(spark, tables_dir))
 
 
+def skipper_logbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.skipper_logbook(_db(spark, tables_dir))
+
+
 def peak_fleet_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.peak_fleet_use(_db(spark, tables_dir))
 

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bosun.functions import days_between
+from bosun.functions import days_between, haversine_m
 from bosun.model import RK_AUTHORISATION, RK_RESERVATION, RK_TRIP
 from bosun.plans.listings import sailor_types, with_type
+from bosun.plans.rules import NAUTICAL_MILE_M
 from bosun.sources.tables import Booking
 
 
@@ -250,3 +251,43 @@ LEFT JOIN authorisations a
   ON a.start_date = r.start_date AND a.end_date = r.end_date AND a.boat_country = r.country AND a.cni = r.cni
 GROUP BY ALL
 """
+
+
+def skipper_logbook(db: Booking) -> DataFrame:
+    """Per skipper and year of takeoff: trips, different days at sea, and nautical miles between the endpoints.
+
+    Days are removed as duplicates one by one, so a skipper with very many
+    trips leaves at most a row for each day and task before the shuffle.  Of trips
+    that start on one day only the longest is spread over its days.
+    """
+    ends = ["from_latitude", "from_longitude", "to_latitude", "to_longitude"]
+    log = ["skipper", F.year("takeoff").alias("year")]
+    trips = db.trips.filter("takeoff <= arrival")
+    miles = haversine_m(*[F.col(c) for c in ends]) / F.lit(NAUTICAL_MILE_M)
+    sailed = trips.select(*RK_TRIP, "takeoff", "arrival", "skipper", *ends).distinct()
+    sailed = sailed.groupBy(*log).agg(F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum(miles), F.lit(0.0)).alias("miles"))
+    longest = trips.groupBy("skipper", "takeoff").agg(F.max("arrival").alias("arrival"))
+    days = longest.select(*log, F.explode(F.sequence("takeoff", "arrival")).alias("day")).distinct()
+    days = days.groupBy("skipper", "year").agg(F.count("day").alias("sea_days"))
+    # added up instead of joined, which keeps trips without a skipper
+    both = sailed.unionByName(days, allowMissingColumns=True).groupBy("skipper", "year")
+    return both.agg(F.sum("trips").alias("trips"), F.sum("sea_days").alias("sea_days"), F.sum("miles").alias("miles"))
+
+
+SKIPPER_LOGBOOK_SQL = """
+WITH t AS (
+  SELECT DISTINCT reservation_start_date, reservation_end_date, boat_country, cni, takeoff, arrival, skipper,
+    from_latitude, from_longitude, to_latitude, to_longitude FROM trips WHERE takeoff <= arrival),
+legs AS (
+  SELECT *, radians(CAST(from_latitude AS DOUBLE)) AS a, radians(CAST(to_latitude AS DOUBLE)) AS b,
+    radians(CAST(to_longitude AS DOUBLE)) - radians(CAST(from_longitude AS DOUBLE)) AS turn FROM t),
+days AS (
+  SELECT DISTINCT skipper, year(takeoff) AS year,
+    unnest(generate_series(CAST(takeoff AS TIMESTAMP), CAST(arrival AS TIMESTAMP), INTERVAL 1 DAY)) AS day FROM t)
+SELECT skipper, CAST(year(takeoff) AS INTEGER) AS year, count(*) AS trips,
+  any_value(sea_days) AS sea_days,
+  coalesce(sum(2 * 6371008.8 / 1852 * asin(sqrt(least(1.0, pow(sin((b - a) / 2), 2) + cos(a) * cos(b) * pow(sin(turn / 2), 2))))), 0) AS miles
+FROM legs JOIN (SELECT skipper AS who, year, count(*) AS sea_days FROM days GROUP BY ALL) d
+  ON who IS NOT DISTINCT FROM skipper AND d.year = year(takeoff)
+GROUP BY skipper, year(takeoff)
+"""

@@ -1,11 +1,13 @@
 """Certificates over time, boats out at once, and records that mean the same."""
 
+import datetime as dt
 import itertools
+from decimal import Decimal
 
 import pytest
 
 from bosun.model import TABLES
-from bosun.plans import certificates, fleet, matching, rules
+from bosun.plans import certificates, fleet, matching, reports, rules
 from bosun.sources.tables import Booking
 from tests.compare import assert_same_rows
 
@@ -16,6 +18,7 @@ from tests.compare import assert_same_rows
         (certificates.certificate_in_force, certificates.CERTIFICATE_IN_FORCE_SQL),
         (certificates.certificate_renewals, certificates.CERTIFICATE_RENEWALS_SQL),
         (fleet.peak_fleet_use, fleet.PEAK_FLEET_USE_SQL),
+        (reports.skipper_logbook, reports.SKIPPER_LOGBOOK_SQL),
     ],
 )
 def test_equals_sql_day_by_day(spark, tables_dir, query, sql):
@@ -24,6 +27,29 @@ def test_equals_sql_day_by_day(spark, tables_dir, query, sql):
     assert not found.isEmpty()
 
 
+def test_logbook_counts_shared_days_once(spark):
+    """Trips made up for the test: two at once, a repeated row, one over New Year, and one that ends before it starts."""
+    day = dt.date.fromisoformat
+
+    def trip(takeoff, arrival, cni, to_latitude=1):
+        return (day(takeoff), day(arrival), "x", 0, 0, to_latitude, 0, "ana", day("2024-01-01"), day("2025-12-31"), "PT", cni)
+
+    rows = [
+        trip("2024-05-01", "2024-05-03", "a"),
+        trip("2024-05-01", "2024-05-03", "a"),
+        trip("2024-05-01", "2024-05-01", "b", to_latitude=0),
+        trip("2024-05-03", "2024-05-04", "b"),
+        trip("2024-12-30", "2025-01-02", "a"),
+        trip("2025-02-02", "2025-02-01", "a"),
+        trip("2025-01-02", "2025-01-02", "b"),
+    ]
+    rows = [tuple(Decimal(v) if isinstance(v, int) else v for v in r) for r in rows]
+    trips = spark.createDataFrame(rows, TABLES["trips"].schema)
+    found = {r.year: r for r in reports.skipper_logbook(Booking(spark, trips=trips)).collect()}
+    assert {y: (r.skipper, r.trips, r.sea_days) for y, r in found.items()} == {2024: ("ana", 4, 8), 2025: ("ana", 1, 1)}
+    assert found[2024].miles == pytest.approx(3 * found[2025].miles) and found[2025].miles == pytest.approx(60.04, abs=0.01)
+
+
 @pytest.mark.parametrize("metres", [1852.0, 900_000.0])
 def test_clusters_equal_a_plain_search(spark, small_dir, metres):
     """Also with a limit at which groups are long chains."""
