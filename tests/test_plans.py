@@ -63,6 +63,13 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(start_date,2024-07-01\)", plan)
 
 
+def test_candidates_are_not_shuffled(spark, small_dir):
+    """Sailors are put in order before they are paired with the day's reservations."""
+    plan = _plan(listings.candidate_sailors(Booking(spark, small_dir)))
+    last_steps = plan[: plan.index("Generate explode")]
+    assert "Exchange" not in last_steps and "Sort " not in last_steps
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.check_distinct_endpoints(spark, small_dir))
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
