@@ -43,13 +43,19 @@ def likely_same_sailors(db: Booking) -> DataFrame:
     Two texts at edit distance 1 or less have a shortened form in common, the
     text without one character or whole.  Emails are joined on these forms, so
     only emails that are nearly equal are compared, however common the names.
+    There are many more forms than sailors, which Spark cannot foresee, so they
+    are joined by sorting and carry a hash instead of the email.
     """
     sailors = db.sailors.select("email", _plain("email").alias("address"), F.concat(_plain("firstname"), F.lit(" "), _plain("surname")).alias("name"))
     sailors = sailors.distinct()
-    emails = sailors.select("email", "address").distinct().withColumn("form", F.explode(F.transform(_shortened(F.col("address")), lambda form: F.xxhash64(form))))
-    a, b = (emails.withColumnsRenamed({"email": f"email_{s}", "address": f"address_{s}"}) for s in "ab")
+    emails = sailors.select("email", "address").distinct().withColumn("id", F.xxhash64("email"))
+    forms = emails.select("id", F.explode(F.transform(_shortened(F.col("address")), lambda form: F.xxhash64(form))).alias("form"))
+    near = forms.withColumnRenamed("id", "id_a").hint("merge").join(forms.withColumnRenamed("id", "id_b"), "form")
+    near = near.filter("id_a < id_b").select("id_a", "id_b").distinct()
+    a, b = (emails.withColumnsRenamed({c: f"{c}_{s}" for c in emails.columns}) for s in "ab")
     edits = F.levenshtein("address_a", "address_b")
-    pairs = a.join(b, "form").filter("email_a < email_b").filter(edits <= 1).select("email_a", "email_b", edits.alias("email_edits")).distinct()
+    pairs = near.join(a, "id_a").join(b, "id_b").filter(edits <= 1)
+    pairs = pairs.select(F.least("email_a", "email_b").alias("email_a"), F.greatest("email_a", "email_b").alias("email_b"), edits.alias("email_edits"))
     names = [sailors.select(F.col("email").alias(f"email_{s}"), F.col("name").alias(f"name_{s}")) for s in "ab"]
     compared = pairs.join(names[0], "email_a").join(names[1], "email_b").groupBy("email_a", "email_b", "email_edits")
     return compared.agg(F.min(F.levenshtein("name_a", "name_b")).alias("name_edits")).filter("name_edits <= 1").select(

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from bosun import jobs
-from bosun.plans import analytics, changes, listings, reports, routes, rules, view
+from bosun.plans import analytics, changes, listings, matching, reports, routes, rules, view
 from bosun.sources.tables import Booking
 
 PLANNED = {
@@ -70,6 +70,12 @@ def test_candidates_are_not_shuffled(spark, small_dir):
     assert "Exchange" not in last_steps and "Sort " not in last_steps
 
 
+def test_shortened_emails_are_not_broadcast(spark, small_dir):
+    """There are dozens of them for each sailor, though Spark takes them for as few as the sailors."""
+    plan = _plan(matching.likely_same_sailors(Booking(spark, small_dir)))
+    assert "SortMergeJoin [form" in plan and "BroadcastHashJoin [form" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.check_distinct_endpoints(spark, small_dir))
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
