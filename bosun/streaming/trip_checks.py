@@ -12,13 +12,21 @@ Overlapping trips are found by a second stream, which remembers what arrived.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.model import RK_TRIP, TABLES
-from bosun.operators import span_point_join
 from bosun.sources.tables import is_dir
 
+# The helpers that meet trips travel to the executors by value, which need no copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FINDING_SCHEMA = (
     "rule string, reservation_start_date date, reservation_end_date date, boat_country string, cni string, "
     "takeoff date, arrival date"
@@ -99,6 +107,60 @@ OVERLAP_SCHEMA = (
     "takeoff_a date, arrival_a date, takeoff_b date, arrival_b date"
 )
 
+# What is remembered of a trip, besides its boat, in days since 1970; and how many milliseconds they have.
+TRIP_DAYS = ["reservation_start_date", "reservation_end_date", "takeoff", "arrival"]
+DAY_MS = 86_400_000
+
+
+def overlapping(trips: np.ndarray, is_new: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (a, b) of places in ``trips`` whose trips overlap within a reservation, at least one of them new, in blocks.
+
+    ``trips`` are distinct rows of a boat's number and TRIP_DAYS in ascending
+    order, so the trips that leave while another is under way stand together.
+    """
+    next_one = np.any(trips[1:, :3] != trips[:-1, :3], axis=1)
+    reservation = np.concatenate([[0], np.cumsum(next_one)]) << 33
+    takeoff, arrival = (reservation + trips[:, i].astype("int64") + (1 << 31) for i in (3, 4))
+    first, end = np.searchsorted(takeoff, takeoff, "right"), np.searchsorted(takeoff, arrival, "left")
+    counts = np.maximum(end - first, 0)
+    for block in range(0, len(trips), 10_000):
+        n = counts[block : block + 10_000]
+        a = np.repeat(np.arange(block, block + len(n)), n)
+        b = np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n) + first[a]
+        found = is_new[a] | is_new[b]
+        if found.any():
+            yield a[found], b[found]
+
+
+def meet_trips(key: tuple, arrived: Iterable[pd.DataFrame], state, forgets: bool) -> Iterator[pd.DataFrame]:
+    """The pairs that arrived trips form with each other and with those in ``state``, which they join."""
+    boats, stored = state.get if state.exists else ([], b"")
+    boats, trips = np.array(boats, "object"), np.frombuffer(stored, "int32").reshape(-1, 5)
+    is_new = np.zeros(len(trips), "bool")
+    for part in arrived:
+        numbers, names = pd.factorize(np.concatenate([boats, part["cni"].to_numpy("object")]))
+        rows = np.column_stack([numbers[len(boats) :], *[part[c].to_numpy() for c in TRIP_DAYS]]).astype("int32")
+        boats, trips, is_new = names, np.concatenate([trips, rows]), np.concatenate([is_new, np.ones(len(rows), "bool")])
+        order = np.lexsort(trips.T[::-1])  # of equal trips, the one that came first
+        trips, is_new = trips[order], is_new[order]
+        distinct = np.concatenate([[True], np.any(trips[1:] != trips[:-1], axis=1)])[: len(trips)]
+        trips, is_new = trips[distinct], is_new[distinct]
+    for a, b in overlapping(trips, is_new) if is_new.any() else ():
+        start, end, takeoff, arrival = trips[a, 1:].T
+        yield pd.DataFrame({
+            "reservation_start_date": start, "reservation_end_date": end, "boat_country": key[0], "cni": boats[trips[a, 0]],
+            "takeoff_a": takeoff, "arrival_a": arrival, "takeoff_b": trips[b, 3], "arrival_b": trips[b, 4],
+        })
+    if forgets:
+        ends = (trips[:, 2].astype("int64") + 1) * DAY_MS
+        trips = trips[ends > state.getCurrentWatermarkMs()]
+    if len(trips):
+        state.update((list(boats), trips.tobytes()))
+        if forgets:
+            state.setTimeoutTimestamp(int(ends.max()))
+    elif state.exists:
+        state.remove()
+
 
 def start_trip_overlaps(
     spark: SparkSession,
@@ -111,24 +173,30 @@ def start_trip_overlaps(
 ):
     """Start a query that reports each pair of overlapping trips of a reservation once both have arrived.
 
-    The stream is joined with itself: every arriving trip meets those that
-    came before it, whatever the order.  Repeated trips are dropped first, so
-    a pair is written once.  Arrived trips are kept for later ones; with
-    ``keep_days`` only until a reservation that ends so many days later has
-    come up, after which trips of the ended reservation are no longer awaited.
+    The trips of a country's reservations that start in one week are remembered
+    together, once each and as plain numbers, and arriving ones meet those that
+    came before them, whatever the order.  So a pair is written once, and a
+    remembered trip takes a few bytes.
+    Arrived trips are kept for later ones; with ``keep_days`` only until a
+    reservation that ends so many days later has come up, after which trips of
+    the ended reservation are no longer awaited.
     """
-
-    def arrived() -> DataFrame:
-        trips = read_trips(spark, trips_path, files_per_batch).select(*RK_TRIP, "takeoff", "arrival")
-        if keep_days is not None:
-            trips = trips.withColumn("ends", F.to_timestamp("reservation_end_date")).withWatermark("ends", f"{keep_days} days")
-        return trips.dropDuplicates()
-
-    a, b = (arrived().withColumnsRenamed({c: f"{c}_{side}" for c in ("takeoff", "arrival")}) for side in "ab")
-    keys = [c for c in a.columns if c in b.columns]
-    pairs = span_point_join(a, b, keys, F.date_add("takeoff_a", 1), F.date_sub("arrival_a", 1), "takeoff_b")
-    columns = [*RK_TRIP, "takeoff_a", "arrival_a", "takeoff_b", "arrival_b"]
-    return _write(pairs.select(*columns), out_path, checkpoint_path, available_now)
+    trips = read_trips(spark, trips_path, files_per_batch).select(*RK_TRIP, "takeoff", "arrival").dropna()
+    forgets = keep_days is not None
+    week = F.floor(F.unix_date("reservation_start_date") / 7).alias("week")
+    columns = ["boat_country", "cni", week, *[F.unix_date(c).alias(c) for c in TRIP_DAYS]]
+    if forgets:
+        trips = trips.withColumn("ends", F.to_timestamp("reservation_end_date")).withWatermark("ends", f"{keep_days} days")
+        columns.append("ends")
+
+    def meet(key, arrived, state):
+        return meet_trips(key, arrived, state, forgets)
+
+    pairs = trips.select(*columns).groupBy("boat_country", "week").applyInPandasWithState(
+        meet, OVERLAP_SCHEMA.replace(" date", " int"), "boats array<string>, trips binary", "append", "EventTimeTimeout" if forgets else "NoTimeout"
+    )
+    dates = [c if c in ("boat_country", "cni") else F.date_from_unix_date(c).alias(c) for c in pairs.columns]
+    return _write(pairs.select(*dates), out_path, checkpoint_path, available_now)
 
 
 def read_overlaps(spark: SparkSession, out_path: str) -> DataFrame:

@@ -27,3 +27,12 @@ def test_pairs_do_not_depend_on_arrival(spark, odd_dir, tmp_path, keep_days):
     found, expected = run(), check_trip_overlap(Booking(spark, odd_dir))
     assert 0 < first < found.count() == expected.count()
     assert found.exceptAll(expected).isEmpty()
+
+
+def test_trips_are_remembered_together(spark, small_dir, tmp_path):
+    """What the stream keeps is far less than an entry a trip, so it stays in memory with very many trips."""
+    folders = [str(tmp_path / name) for name in ("pairs", "checkpoint")]
+    query = trip_checks.start_trip_overlaps(spark, f"{small_dir}/trips.parquet", *folders)
+    query.awaitTermination()
+    kept = sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
+    assert 0 < kept < Booking(spark, small_dir).trips.select("takeoff", "cni").distinct().count()
