@@ -76,6 +76,14 @@ def test_shortened_emails_are_not_broadcast(spark, small_dir):
     assert "SortMergeJoin [form" in plan and "BroadcastHashJoin [form" not in plan
 
 
+def test_more_crews_take_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(listings, "CREW_PER_TASK", 100, raising=False)
+    db = Booking(spark, small_dir)
+    tasks = db.authorisations.count() // 100 + 1
+    plan = _plan(listings.eligible_skippers(db))
+    assert re.search(rf"rangepartitioning\(.*, {tasks}\)", plan) and re.search(rf"hashpartitioning\(sailor#\d+, {tasks}\)", plan)
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.check_distinct_endpoints(spark, small_dir))
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
