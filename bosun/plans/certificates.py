@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bosun.model import RK_TRIP
-from bosun.operators import span_point_join
 from bosun.sources.tables import Booking
 
 TRIP = [*RK_TRIP, "takeoff", "arrival", "skipper"]
@@ -21,23 +20,22 @@ def trips_by_class(db: Booking) -> DataFrame:
 def certificate_in_force(db: Booking) -> DataFrame:
     """The latest certificate for the boat's class that each skipper held at takeoff, and whether it lasted.
 
-    A certificate is the latest from its day of issue until the next one for
-    the same sailor and class.  A takeoff falls into one such period at most,
-    and is joined to it by date range, so a skipper with very many trips and
-    certificates is not paired with all of them.
+    Certificates and trips of one skipper and class are put in order of issue
+    and takeoff, and each trip takes the last certificate before it.  So trips
+    are neither paired with certificates nor looked up again.
     """
-    held = db.certificates.select(F.col("sailor").alias("skipper"), "boat_class", "issue_date", "expiry_date").distinct()
-    following = F.lead("issue_date").over(Window.partitionBy("skipper", "boat_class").orderBy("issue_date"))
-    until = F.coalesce(F.date_sub(F.to_date(following), 1), F.lit("9999-12-31").cast("date"))
-    held = held.withColumn("_until", until)
-    trips = trips_by_class(db)
-    found = span_point_join(held, trips, ["skipper", "boat_class"], F.to_date("issue_date"), F.col("_until"), "takeoff")
+    person = ["skipper", "boat_class"]
+    certificate = F.struct("issue_date", "expiry_date")
+    held = db.certificates.select(F.col("sailor").alias("skipper"), "boat_class", "issue_date", "expiry_date").dropna(subset=[*person, "issue_date"])
+    held = held.select(*person, F.to_date("issue_date").alias("_day"), certificate.alias("_issued"))
+    trips = trips_by_class(db).withColumn("_day", F.col("takeoff"))
+    in_order = Window.partitionBy(*person).orderBy("_day", F.col("_issued").asc_nulls_last())
+    latest = F.last("_issued", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = trips.unionByName(held, allowMissingColumns=True).withColumn("_latest", latest).filter("_issued is null")
     status = (
         F.when(F.col("issue_date").isNull(), "none").when(F.to_date("expiry_date") >= F.col("arrival"), "valid").otherwise("expired")
     )
-    return trips.join(found.select(*TRIP, "issue_date", "expiry_date"), TRIP, "left").select(
-        *TRIP, "issue_date", "expiry_date", status.alias("status")
-    )
+    return found.select(*TRIP, "_latest.*").withColumn("status", status)
 
 
 CERTIFICATE_IN_FORCE_SQL = """

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from bosun import jobs
-from bosun.plans import analytics, changes, listings, matching, reports, routes, rules, view
+from bosun.plans import analytics, certificates, changes, listings, matching, reports, routes, rules, view
 from bosun.sources.tables import Booking
 
 PLANNED = {
@@ -84,6 +84,11 @@ def test_more_crews_take_more_tasks(spark, small_dir, monkeypatch):
     assert re.search(rf"rangepartitioning\(.*, {tasks}\)", plan) and re.search(rf"hashpartitioning\(sailor#\d+, {tasks}\)", plan)
 
 
+def test_certificate_in_force_reads_trips_once(spark, small_dir):
+    plan = _plan(certificates.certificate_in_force(Booking(spark, small_dir)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*takeoff", plan)) == 1
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.check_distinct_endpoints(spark, small_dir))
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
