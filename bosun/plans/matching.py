@@ -18,10 +18,10 @@ def location_clusters(db: Booking, min_metres: float = NAUTICAL_MILE_M) -> DataF
     close = check_location_spacing(db, min_metres)
     pairs = close.select(*[F.struct(F.col(f"lat_{s}").alias("latitude"), F.col(f"lon_{s}").alias("longitude")) for s in "ab"])
     groups = connected_components(pairs).select("node.*", F.col("component").alias("group"))
-    places = db.locations.select("latitude", "longitude").distinct().join(groups, ["latitude", "longitude"], "left")
+    places = db.locations.select("latitude", "longitude").distinct().join(groups.hint("merge"), ["latitude", "longitude"], "left")
     places = places.withColumn("group", F.coalesce("group", F.struct("latitude", "longitude")))
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    return places.join(sizes, "group", "left").select(
+    return places.join(sizes.hint("merge"), "group", "left").select(
         "latitude", "longitude", F.col("group.latitude").alias("group_latitude"), F.col("group.longitude").alias("group_longitude"),
         F.coalesce("members", F.lit(1)).alias("members"),
     )

@@ -89,3 +89,8 @@ def test_same_sailors_equal_all_pairs(spark):
         if a[0].encode() < b[0].encode() and max(edits) <= 1:
             expected[a[0], b[0]] = min(edits, expected.get((a[0], b[0]), edits))
     assert found == {(*pair, *edits) for pair, edits in expected.items()} and len(found) > 10
+
+
+def test_groups_of_locations_do_not_pass_through_the_driver(spark, odd_dir):
+    plan = matching.location_clusters(Booking(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
