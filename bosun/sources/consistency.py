@@ -6,6 +6,11 @@ dropped that share a key (none of them wins), then those that break a row
 rule, then those with a reference to no kept row.  References lead from later
 tables of ``BOOKING_TABLES`` to earlier ones, so one pass in that order
 settles them all.
+
+Each table's rows are dealt out once.  Rows that belong to one reservation or
+certificate stay together for it, their key and their exact repeats.  For other
+references only the values are looked up, and the rows meet the few that are
+missing.
 """
 
 from __future__ import annotations
@@ -15,19 +20,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bosun.model import BOOKING_TABLES, REFERENCES, ROW_RULES, TABLES
+from bosun.model import BOOKING_TABLES, REFERENCES, RK_AUTHORISATION, RK_TRIP, ROW_RULES, TABLES, Reference
 from bosun.sources.loading import broken_rule
 from bosun.sources.tables import Booking, cut_lineage, intermediate_tables, table_path, write_table
 
 DROPPED_BY = "dropped_by"
 STEPS = ("key", "rule", "reference")
 
+# The columns that deal out rows, where these are not the whole key but a reference within it.
+DEALT_BY = {"certificate_scopes": ("sailor", "issue_date"), "authorisations": RK_AUTHORISATION, "trips": RK_TRIP}
+# Tables that stay small, however many bookings there are.
+SMALL = ("countries", "boat_classes")
+
 
 def unique_keys(name: str) -> list[tuple[str, ...]]:
     """The column groups of table ``name`` that no two rows may share."""
     return [TABLES[name].key, *([("iso_code",)] if name == "countries" else [])]
 
 
+def _lost(rows: DataFrame, ref: Reference, parent: DataFrame) -> DataFrame:
+    """The values of ``ref`` in ``rows`` that ``parent`` lacks, stored so that Spark knows how few they are."""
+    cols = list(ref.child_cols)
+    return cut_lineage(rows.select(*cols).distinct().join(parent, cols, "left_anti"), "lost")
+
+
 def judge_rows(rows: DataFrame, name: str, kept: dict[str, DataFrame]) -> DataFrame:
     """Distinct ``rows`` of table ``name`` with the step that drops each, or null; ``kept`` holds the earlier tables."""
     shared = [F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1 for key in unique_keys(name)]
@@ -35,14 +51,19 @@ def judge_rows(rows: DataFrame, name: str, kept: dict[str, DataFrame]) -> DataFr
     step = F.when(reduce(lambda a, b: a | b, shared), "key")
     if broken:
         step = step.when(reduce(lambda a, b: a | b, broken), "rule")
-    judged = rows.distinct().withColumn(DROPPED_BY, step)
+    dealt = DEALT_BY.get(name, TABLES[name].key)
+    judged = rows.repartition(*dealt).distinct().withColumn(DROPPED_BY, step)
     for ref in (r for r in REFERENCES if r.child == name):
-        parent = kept[ref.parent].filter(ref.parent_filter or "true")
-        parent = parent.select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols)], F.lit(True).alias("_found"))
-        lost = F.when(F.col("_found").isNull(), "reference")
-        judged = judged.join(parent, list(ref.child_cols), "left")
-        judged = judged.withColumn(DROPPED_BY, F.coalesce(DROPPED_BY, lost)).drop("_found")
-    return judged.select(*rows.columns, DROPPED_BY)
+        parent = kept[ref.parent].filter(ref.parent_filter or "true").select(*ref.parent_cols).toDF(*ref.child_cols)
+        if ref.child_cols == dealt or ref.parent in SMALL:
+            judged = judged.join(parent.withColumn("_found", F.lit(True)), list(ref.child_cols), "left")
+            lost = F.col("_found").isNull()
+        else:
+            missing = _lost(rows, ref, parent).withColumnsRenamed({c: f"_{c}" for c in ref.child_cols}).withColumn("_found", F.lit(False))
+            judged = judged.join(missing, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ref.child_cols], "left")
+            lost = F.col("_found").isNotNull()
+        judged = judged.withColumn(DROPPED_BY, F.coalesce(DROPPED_BY, F.when(lost, "reference"))).select(*rows.columns, DROPPED_BY)
+    return judged
 
 
 def build_tables(db: Booking, out_dir: str) -> DataFrame:

@@ -94,3 +94,10 @@ def test_rows_drop_in_steps(spark):
     boats = table("boats", [(country, year, cni, name, Decimal(8), "A") for cni, country, year, name in boats])
     found = sorted((r.cni, r.dropped_by or "") for r in consistency.judge_rows(boats, "boats", kept).collect())
     assert found == [("b1", "key"), ("b1", "key"), ("b2", "reference"), ("b3", "rule"), ("b4", "")]
+
+
+def test_rows_are_dealt_out_once(spark, odd_dir):
+    db = Booking(spark, odd_dir)
+    kept = {name: db[name] for name in ("sailors", "reservations", "locations")}
+    plan = consistency.judge_rows(db.trips, "trips", kept)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
