@@ -11,7 +11,7 @@ data plus the number of real findings.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ from bosun.model import (
     RK_TRIP,
     ROW_RULES,
     TABLES,
+    Reference,
 )
 from bosun.operators import span_point_join
 from bosun.sources.tables import Booking
@@ -139,7 +140,7 @@ CHECK_COLUMN_WIDTHS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def check_foreign_keys(db: Booking) -> DataFrame:
+def check_foreign_keys(db: Booking, references: Sequence[Reference] = REFERENCES) -> DataFrame:
     """Reference values that match no row of the referenced table, per reference.
 
     Child rows are first counted per reference value (partial aggregation
@@ -147,7 +148,7 @@ def check_foreign_keys(db: Booking) -> DataFrame:
     distinct parent keys.  A reference with a NULL part passes.
     """
     frames = []
-    for ref in REFERENCES:
+    for ref in references:
         cols = list(ref.child_cols)
         child = (
             db[ref.child]
