@@ -38,6 +38,32 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             yield from zip(*[(c.cast(pa.binary()) if pa.types.is_string(c.type) else c).to_pylist() for c in part.columns])
+            del part
+        del batch
+
+
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """Apply ``function`` to the record batches of each partition, and return their memory to the system.
+
+    Arrow keeps what it has freed, and Spark keeps Python processes for later
+    tasks.  Together they would hold the largest batches of every step so far.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return releasing(function(releasing(batches)))
+
+    return df.mapInArrow(run, schema)
+
+
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; the memory of earlier ones that are no longer used is returned before the next, and at the end."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
 
 
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str | StructType) -> DataFrame:
@@ -50,7 +76,7 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return as_batches(function(rows_of(batches)), arrow)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], Iterable[tuple]], schema: str | StructType) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from bosun.llm.batches import map_rows
+from bosun.llm.batches import map_batches, map_rows
 from bosun.llm.hashing import cover, hash_ngrams, hash_words
 
 # Largest share of characters that may lie inside repeats of an earlier window of n words,
@@ -106,7 +106,7 @@ def keep_good_texts(documents: DataFrame) -> DataFrame:
             kept = [measure(t.as_buffer().to_pybytes() if t.is_valid else None)[6] for t in texts]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_batches(documents, run, documents.schema)
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 import re
+import subprocess
+import sys
 import time
 from collections import Counter
 
@@ -174,3 +176,26 @@ def test_pages_are_read_by_their_tags():
     assert read("one<!-- two -->three<script>four").text == "one three"
     assert read("x <a href=\"open>y</a> z") == (None, ['"open'], "x y z")
     assert read("<TITLE>T<br>2</TITLE>one <b two") == ("T<br>2", [], "T\n2\none <b two")
+
+
+def test_memory_of_read_batches_is_returned():
+    """A worker that has read large batches does not keep their memory for its later tasks; the texts are made up."""
+    script = """
+import pyarrow as pa
+from bosun.llm.batches import releasing, rows_of
+
+def held():
+    with open("/proc/self/smaps_rollup") as file:
+        return next(int(line.split()[1]) for line in file if line.startswith("Pss_Anon")) // 1024
+
+def batches():
+    for i in range(4):
+        yield pa.RecordBatch.from_arrays([pa.array([b"%d" % i * 100_000] * 1000)], ["text"])
+
+before = held()
+assert sum(len(text) for text, in rows_of(releasing(batches()))) == 400_000_000
+print(held() - before)
+"""
+    folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    found = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True, cwd=folder)
+    assert int(found.stdout) < 50  # MB; a batch has 100
