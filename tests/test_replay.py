@@ -76,3 +76,9 @@ def test_pages_depend_on_each_other(spark, club):
     assert tables["sailors"] == [("s@x", "F", "S")] and tables["sailor_grades"] == [("s@x", "junior")]
     assert not tables["reservations"] and not tables["authorisations"] and not tables["trips"]
     assert tables["date_interval"] == [(dt.date(2025, 1, 1), dt.date(2025, 1, 31))]
+
+
+def test_removed_rows_are_found_without_reading_the_tables_again(spark, small_dir):
+    change = replay_change_log(Booking(spark, small_dir))
+    for name, keys in change.removed(change.decided).items():
+        assert keys.inputFiles() and not [path for path in keys.inputFiles() if small_dir in path], name
