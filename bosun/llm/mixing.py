@@ -91,9 +91,21 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with every row as often as the mix shows it, all columns kept; rows without doc_id stay once."""
-    shown = mix_sources(documents).groupBy("doc_id").agg((F.max("pass") + 1).alias("times"))
-    shown = cut_lineage(shown, "shown")
-    times = F.sequence(F.lit(1), F.coalesce(shown["times"], F.lit(1)))
-    joined = documents.join(shown, documents["doc_id"] == shown["doc_id"], "left")
-    return joined.select(*[documents[c] for c in documents.columns], F.explode(times).alias("_time")).drop("_time")
+    """``documents`` with every row as often as the mix shows its doc_id, all columns kept; rows without doc_id stay once.
+
+    A source's last pass ends at some place, and a document's place follows
+    from its doc_id. So the last document shown of each source tells how often
+    every other is, and whole texts need not be exchanged. Only a doc_id found
+    in several sources is looked up: it counts with the one that shows it most.
+    """
+    shown = cut_lineage(mix_sources(documents).select("doc_id", "source", "pass", "place"), "shown")
+    last = shown.groupBy(F.col("source").alias("_source")).agg(F.max(F.struct("pass", "place", "doc_id")).alias("_last"))
+    sources = F.count_distinct("source") + F.max(F.col("source").isNull().cast("int"))
+    several = shown.groupBy(F.col("doc_id").alias("_doc")).agg((F.max("pass") + 1).alias("_most"), sources.alias("_sources"))
+    several = cut_lineage(several.filter("_sources > 1").drop("_sources"), "several")
+    place = F.xxhash64(documents["doc_id"], F.col("_last.pass")).alias("place")
+    is_in_last = F.struct(place, documents["doc_id"]) <= F.struct("_last.place", "_last.doc_id")
+    times = F.when(documents["doc_id"].isNull(), 1).otherwise(F.coalesce("_most", F.col("_last.pass") + is_in_last.cast("int")))
+    joined = documents.join(cut_lineage(last, "last"), documents["source"].eqNullSafe(F.col("_source")))
+    joined = joined.join(several, documents["doc_id"] == F.col("_doc"), "left")
+    return joined.select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), times)).alias("_time")).drop("_time")

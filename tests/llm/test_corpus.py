@@ -80,6 +80,25 @@ def test_mix(spark, documents, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_repeating_does_not_exchange_texts(spark):
+    """Documents are repeated as often as the mix shows them, without a join that sorts whole texts."""
+    rows = [(i, prose(i, 10), "ab"[i % 5 == 0] if i % 7 else None) for i in range(3000)]
+    rows += [(7, "in two sources", "b"), (None, "no id", "a")]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shown = mixing.mix_sources(corpus).groupBy("doc_id").agg(F.max("pass") + 1).collect()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        repeated = mixing.repeat_documents(corpus)
+        found = Counter(r.doc_id for r in repeated.collect())
+        plan = repeated._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    times = {doc: n for doc, n in shown if doc is not None}
+    assert found == {**times, 7: 2 * times[7], None: 1} and len(set(times.values())) > 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_blocks_hold_every_source_by_its_weight(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_TOKENS", 1000)
     rows = [(i, prose(i, 10), "a" if i % 4 else "b") for i in range(1200)]
