@@ -2,6 +2,8 @@
 
 Checks that judge each row by itself share one read of every table: rows that
 could fail any of them are stored first, and these few are then judged.
+The others compare rows of one boat or of one sailor. Their tables are stored
+once by boat or by sailor, and no check has to shuffle them for that again.
 Each check's violating rows are written to their own folder; the summary
 counts what was written (from the Parquet footers), so the numbers match the
 stored findings exactly.  The checks are independent Spark jobs and run
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bosun.model import BOOKING_TABLES, ROW_RULES, TABLES
 from bosun.plans.rules import CHECK_SQL, CHECKS, width_violation
-from bosun.sources.tables import Booking, cut_lineage, intermediate_tables, write_table
+from bosun.sources.tables import Booking, cut_lineage, intermediate_tables, joins_by_stored_key, stored_by_key, write_table
 
 SUMMARY = "summary"
 
@@ -29,7 +31,6 @@ ROW_CHECKS = (
     "check_trip_within_reservation",
 )
 
-
 def suspect_rows(db: Booking, parallelism: int) -> Booking:
     """The booking tables with only those rows that one of ROW_CHECKS could count, each table read once."""
 
@@ -53,11 +54,12 @@ def audit_integrity(db: Booking, out_dir: str, parallelism: int = 8) -> DataFram
     """Write each check's violations to ``out_dir/<rule>`` and the summary to
     ``out_dir/summary``; return the summary (rule, violations)."""
     spark = db.spark
-    with intermediate_tables(spark):
+    with intermediate_tables(spark), joins_by_stored_key(spark):
         suspects = suspect_rows(db, parallelism)
+        stored = stored_by_key(db, parallelism=parallelism)
 
         def run(rule: str) -> None:
-            write_table(CHECKS[rule](suspects if rule in ROW_CHECKS else db), f"{out_dir}/{rule}")
+            write_table(CHECKS[rule](suspects if rule in ROW_CHECKS else stored), f"{out_dir}/{rule}")
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             list(pool.map(run, CHECKS))

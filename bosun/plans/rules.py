@@ -572,11 +572,10 @@ WHERE NOT EXISTS (SELECT 1 FROM certificate_scopes s WHERE s.sailor = c.sailor A
 """
 
 
-def _trips_with_class(db: Booking) -> DataFrame:
-    """Distinct (reservation, takeoff, arrival, skipper) of trips whose boat is known, with its class."""
+def _with_class(trips: DataFrame, db: Booking) -> DataFrame:
+    """``trips`` whose boat is known, with its class."""
     classes = db.boats.select(F.col("country").alias("boat_country"), "cni", "boat_class").distinct()
-    return db.trips.select(*RK_TRIP, "takeoff", "arrival", "skipper", "from_latitude", "from_longitude",
-                           "to_latitude", "to_longitude").join(classes, ["boat_country", "cni"])
+    return trips.join(classes, ["boat_country", "cni"])
 
 
 def check_expired_certificate(db: Booking) -> DataFrame:
@@ -592,7 +591,7 @@ def check_expired_certificate(db: Booking) -> DataFrame:
         # dealt anew, so that the join can split a skipper with very many trips over several tasks
         .hint("rebalance")
     )
-    trips = _trips_with_class(db).select(*RK_TRIP, "takeoff", "arrival", "skipper", "boat_class").distinct()
+    trips = _with_class(db.trips, db).select(*RK_TRIP, "takeoff", "arrival", "skipper", "boat_class").distinct()
     return (
         trips.join(latest, ["skipper", "boat_class"])
         .filter(F.col("latest_expiry") < F.col("arrival").cast("timestamp_ntz"))
@@ -632,11 +631,8 @@ def check_certificate_coverage(db: Booking) -> DataFrame:
         F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"),
         F.col("country_name").alias("_to_country"),
     )
-    trips = (
-        _trips_with_class(db)
-        .join(origin, ["from_latitude", "from_longitude"])
-        .join(dest, ["to_latitude", "to_longitude"])
-    )
+    # boats come last: what is joined by boat needs no other shuffle to become distinct
+    trips = _with_class(db.trips.join(origin, ["from_latitude", "from_longitude"]).join(dest, ["to_latitude", "to_longitude"]), db)
     pairs = trips.select(
         *RK_TRIP, "takeoff", "arrival", "skipper", "boat_class",
         F.explode(F.array_distinct(F.array("_from_country", "_to_country"))).alias("country_name"),
