@@ -4,7 +4,8 @@ import random
 
 from bosun import jobs
 from bosun.model import TABLES
-from bosun.sources.tables import Booking, apply_deltas, commit_change
+from bosun.sources.compaction import CHANGED, compare_tables
+from bosun.sources.tables import Booking, apply_deltas, commit_change, intermediate_tables, joins_by_stored_key, stored_by_key
 from tests import sequential
 
 
@@ -46,3 +47,21 @@ def test_folding_again_changes_nothing(spark, small_dir, tmp_path):
     assert first["sailors"].rows_added == 2 and first["trips"].rows_added == first["trips"].rows_removed == 0
     folded = Booking(spark, small_dir, batches, folded=str(tmp_path / "once"))
     assert folded.sailors.distinct().count() == first["sailors"].rows_after and folded.boats.count() > 0
+
+
+def test_only_touched_rows_are_compared(spark, small_dir, tmp_path):
+    """Rows removed, added again unchanged, repeated and without a key; the sailors are made up for the test."""
+    schema = TABLES["sailors"].schema
+    rows = [*[(f"{i}@x", "a", "b") for i in range(8)], ("0@x", "a", "b"), ("1@x", "c", "d"), (None, "no", "key")]
+    batches = [str(tmp_path / f"{i}") for i in range(2)]
+    added = [("0@x", "a", "b"), ("2@x", "new", "b"), ("7@x", "a", "b"), (None, "no", "key"), (None, "also", "none"), ("9@x", "a", "b")]
+    gone = [spark.createDataFrame([(e,) for e in emails], "email string") for emails in (["0@x", "1@x", "2@x"], ["9@x", "3@x"])]
+    commit_change({"sailors": gone[0]}, {"sailors": spark.createDataFrame(added, schema)}, batches[0])
+    commit_change({"sailors": gone[1]}, {}, batches[1])
+    with intermediate_tables(spark), joins_by_stored_key(spark):
+        before = Booking(spark, small_dir, sailors=spark.createDataFrame(rows, schema))
+        found = compare_tables(stored_by_key(before, CHANGED), batches)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        counts = {r.table_name: tuple(r[1:]) for r in found.collect()}
+    assert counts["sailors"] == (10, 4, 2, 8) and counts["trips"][1:3] == (0, 0)
+    assert plan.count("Bucketed: true") == len(CHANGED)  # whole tables are counted as they are stored, without a shuffle
